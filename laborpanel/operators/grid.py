@@ -203,3 +203,45 @@ def sheet_file_profile(
         F.coalesce("na_rows", F.lit(0)).cast("bigint").alias("na_rows"),
         F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_LAST_ROW = "WITH f AS (SELECT file, max(row_no) AS m FROM sheet_rows GROUP BY file)"
+
+TRIM_SHEET_ROWS_SQL = f"""{_LAST_ROW}
+SELECT s.file, s.row_no, s.cells FROM sheet_rows s JOIN f USING (file)
+WHERE s.row_no > 5 AND s.row_no <= f.m - 3
+"""
+
+REPLACE_SENTINEL_SQL = f"""{_LAST_ROW}
+SELECT s.file, s.row_no, list_transform(s.cells, lambda x: CASE WHEN x = 'N.A.' THEN '0' ELSE x END) AS cells
+FROM sheet_rows s JOIN f USING (file)
+WHERE s.row_no > 5 AND s.row_no <= f.m - 3
+"""
+
+SHEET_FILE_PROFILE_SQL = f"""{_LAST_ROW},
+d AS (SELECT s.file, s.row_no, s.cells FROM sheet_rows s JOIN f USING (file)
+      WHERE s.row_no > 5 AND s.row_no <= f.m - 3),
+g AS (SELECT file, count(*) AS n,
+             count(*) FILTER (WHERE list_contains(cells, 'N.A.')) AS na FROM d GROUP BY file, cells),
+p AS (SELECT file, sum(n) AS data_rows, sum(na) AS na_rows, sum(n - 1) AS repeated_rows FROM g GROUP BY file),
+a AS (SELECT file, count(*) AS rows, max(row_no) AS max_row_no FROM sheet_rows GROUP BY file)
+SELECT a.file, a.file LIKE '%.xlsx' AS accepted, CAST(a.rows AS BIGINT) AS rows, a.max_row_no,
+       CAST(coalesce(p.data_rows, 0) AS BIGINT) AS data_rows, CAST(coalesce(p.na_rows, 0) AS BIGINT) AS na_rows,
+       CAST(coalesce(p.repeated_rows, 0) AS BIGINT) AS repeated_rows
+FROM a LEFT JOIN p USING (file)
+"""
+
+HEADER_CONFORMANCE_SQL = """
+WITH files AS (SELECT DISTINCT file FROM sheet_rows),
+h AS (SELECT file, cells FROM sheet_rows WHERE row_no = 0),
+ref AS (SELECT cells AS rc FROM h WHERE file LIKE '%.xlsx' ORDER BY file LIMIT 1)
+SELECT files.file, h.cells IS NOT NULL AS has_header,
+       CAST(len(h.cells) AS INTEGER) AS width,
+       coalesce(h.cells IS NOT NULL AND len(h.cells) = len(ref.rc)
+                AND list_bool_and(list_transform(list_zip(h.cells, ref.rc),
+                    lambda z: z[1] IS NOT DISTINCT FROM z[2])), false) AS matches,
+       (h.cells[6] IS NULL OR h.cells[6] = '') AS spacer_blank
+FROM files LEFT JOIN h USING (file) CROSS JOIN ref
+"""

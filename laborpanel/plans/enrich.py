@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from laborpanel.functions.text import split_field, split_pieces
 from laborpanel.operators.lookup import state_names_by_abbr
-from laborpanel.schemas import PROCESSED_COLUMNS, RAW_CORE_SCHEMA
-from laborpanel.sinks.files import write_csv, write_parquet
+from laborpanel.schemas import PROCESSED_COLUMNS, PROCESSED_SCHEMA, RAW_CORE_SCHEMA
+from laborpanel.sinks.files import write_csv, write_csv_by_value, write_parquet
 from laborpanel.sources.csv import scan_csv_typed
 from laborpanel.sources.tables import read_table
 from laborpanel.storage import new_run_folder
@@ -88,6 +88,15 @@ def enrich_employment_from_csv_job(spark: SparkSession, tables: str) -> DataFram
     return enrich_from_csv(spark, raw, states, new_run_folder(spark, "interchange-csv"))
 
 
+def write_csv_by_year_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the processed table as CSV, one folder per year, and reads every folder back."""
+    processed = enrich_employment(
+        read_table(spark, tables, "raw_employment"), read_table(spark, tables, "state_codes")
+    )
+    path = write_csv_by_value(processed, new_run_folder(spark, "csv-by-year"), "year")
+    return scan_csv_typed(spark, path, PROCESSED_SCHEMA)
+
+
 def split_area_label_job(spark: SparkSession, tables: str) -> DataFrame:
     return split_area_label(
         read_table(spark, tables, "raw_employment"), read_table(spark, tables, "state_codes")
@@ -111,3 +120,24 @@ SELECT t.county_state, string_split(t.county_state, ', ')[1] AS county,
        CAST(len(string_split(t.county_state, ', ')) AS INTEGER) AS pieces
 FROM t LEFT JOIN state_codes sc ON sc.state_abbr = string_split(t.county_state, ', ')[2]
 """
+
+# The processed rows after a CSV round trip: empty text reads back as NULL.
+ENRICH_AFTER_CSV_SQL = """
+WITH r AS (SELECT year, nullif(LAUS_code, '') AS LAUS_code, nullif(fips, '') AS fips,
+                  nullif(state_fips, '') AS state_fips, nullif(county_fips, '') AS county_fips,
+                  nullif(county_state, '') AS county_state, labor_force, employed, unemployed,
+                  unemployment_rate FROM raw_employment)
+SELECT r.year, r.LAUS_code, r.fips, r.state_fips, r.county_fips, p.state, sc.state_name AS state_full,
+       p.county, r.labor_force, r.employed, r.unemployed, r.unemployment_rate
+FROM r
+CROSS JOIN LATERAL (SELECT string_split(r.county_state, ', ')[1] AS county,
+                           string_split(r.county_state, ', ')[2] AS state) p
+LEFT JOIN state_codes sc ON sc.state_abbr = p.state
+"""
+
+# The processed rows written as CSV by year and read back: empty text reads back as NULL.
+CSV_BY_YEAR_SQL = """
+SELECT year, nullif(fips, '') AS fips, nullif(state_fips, '') AS state_fips,
+       nullif(county_fips, '') AS county_fips, nullif(state, '') AS state,
+       nullif(state_full, '') AS state_full, nullif(county, '') AS county, labor_force, employed,
+       unemployed, unemployment_rate FROM (""" + ENRICH_EMPLOYMENT_SQL + ")"

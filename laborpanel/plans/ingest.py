@@ -199,3 +199,49 @@ def backfill_pending_periods_job(spark: SparkSession, tables: str) -> DataFrame:
     write_parquet(read_table(spark, tables, "load_runs"), runs_path)
     grid = read_table(spark, tables, "sheet_rows")
     return backfill(spark, grid, runs_path, f"{folder}/raw", folder)
+
+
+# The ingest rules in SQL (DuckDB dialect) over a ``sheet_rows`` view.
+_TRIM = r"regexp_replace({}, '^\s+|\s+$', '', 'g')"
+_INT = r"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\.0*)?') THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS {ty}) END"
+_DEC = r"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST({t} AS DOUBLE) END"
+
+TYPED_EMPLOYMENT_ROWS_SQL = f"""
+WITH f AS (SELECT file, max(row_no) AS m FROM sheet_rows GROUP BY file),
+d AS (SELECT s.file, s.row_no, s.cells,
+             list_transform(s.cells, lambda x: CASE WHEN x = 'N.A.' THEN '0' ELSE x END) AS c
+      FROM sheet_rows s JOIN f USING (file)
+      WHERE s.file LIKE '%.xlsx' AND s.row_no > 5 AND s.row_no <= f.m - 3),
+t AS (SELECT *, {_TRIM.format('c[5]')} AS y, {_TRIM.format('c[7]')} AS lf, {_TRIM.format('c[8]')} AS em,
+             {_TRIM.format('c[9]')} AS un, {_TRIM.format('c[10]')} AS r FROM d),
+p AS (SELECT *, {_INT.format(t='y', ty='INTEGER')} AS year, {_INT.format(t='lf', ty='BIGINT')} AS labor_force,
+             {_INT.format(t='em', ty='BIGINT')} AS employed, {_INT.format(t='un', ty='BIGINT')} AS unemployed,
+             {_DEC.format(t='r')} AS unemployment_rate,
+             TRY_CAST(regexp_extract(file, 'laucnty([0-9]{{2}})', 1) AS INTEGER) AS yy FROM t)
+SELECT file, row_no, c[1] AS LAUS_code, c[2] AS state_fips, c[3] AS county_fips, c[4] AS county_state,
+       year, labor_force, employed, unemployed, unemployment_rate, c[2] || c[3] AS fips,
+       CASE WHEN yy IS NULL THEN NULL WHEN yy >= 90 THEN 1900 + yy ELSE 2000 + yy END AS period,
+       list_filter([CASE WHEN c[5] IS NOT NULL AND year IS NULL THEN 'year' END,
+                    CASE WHEN c[7] IS NOT NULL AND labor_force IS NULL THEN 'labor_force' END,
+                    CASE WHEN c[8] IS NOT NULL AND employed IS NULL THEN 'employed' END,
+                    CASE WHEN c[9] IS NOT NULL AND unemployed IS NULL THEN 'unemployed' END,
+                    CASE WHEN c[10] IS NOT NULL AND unemployment_rate IS NULL THEN 'unemployment_rate' END],
+                   lambda x: x IS NOT NULL) AS bad_columns,
+       cells
+FROM p
+"""
+
+INGEST_EMPLOYMENT_SHEETS_SQL = f"""
+SELECT file, row_no, LAUS_code, state_fips, county_fips, county_state, year, labor_force, employed,
+       unemployed, unemployment_rate, fips, CASE WHEN period BETWEEN 1990 AND 2021 THEN period END AS period
+FROM ({TYPED_EMPLOYMENT_ROWS_SQL}) WHERE len(bad_columns) = 0
+"""
+
+QUARANTINE_BAD_SHEET_ROWS_SQL = f"""
+SELECT file, row_no, bad_columns, cells FROM ({TYPED_EMPLOYMENT_ROWS_SQL}) WHERE len(bad_columns) > 0
+"""
+
+BACKFILL_PENDING_PERIODS_SQL = f"""
+SELECT * FROM ({INGEST_EMPLOYMENT_SHEETS_SQL}) i
+WHERE i.file NOT IN (SELECT file FROM load_runs WHERE status = 'success')
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborpanel.plans.enrich import enrich_employment
-from laborpanel.plans.ingest import ingest_employment_sheets
+from laborpanel.plans.ingest import INGEST_EMPLOYMENT_SHEETS_SQL, ingest_employment_sheets
 from laborpanel.schemas import PROCESSED_COLUMNS, RAW_COLUMNS, RAW_CORE_COLUMNS
 from laborpanel.sinks.catalog import replace_table_as_select
 from laborpanel.sinks.files import write_parquet, write_period_parquet
@@ -137,3 +137,31 @@ def labor_force_participation_job(spark: SparkSession, tables: str) -> DataFrame
     )
     population = population_rows(read_table(spark, tables, "population_rows"))
     return labor_force_participation(population, processed.filter(F.col("year") == 2021))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_NEW = f"n AS ({INGEST_EMPLOYMENT_SHEETS_SQL})"
+
+MERGE_REVISED_PERIODS_SQL = f"""WITH {_NEW}
+SELECT LAUS_code, state_fips, county_fips, county_state, year, labor_force, employed, unemployed,
+       unemployment_rate, fips, period FROM n
+UNION ALL
+SELECT r.LAUS_code, r.state_fips, r.county_fips, r.county_state, r.year, r.labor_force, r.employed,
+       r.unemployed, r.unemployment_rate, r.fips, r.period
+FROM raw_employment r
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.LAUS_code = r.LAUS_code AND n.year = r.year)
+"""
+
+REFRESH_EMPLOYMENT_END_TO_END_SQL = f"""WITH {_NEW},
+z AS (SELECT LAUS_code, state_fips, county_fips, county_state, year, labor_force, employed, unemployed,
+             unemployment_rate, fips, period FROM raw_employment
+      WHERE period NOT IN (SELECT period FROM n WHERE period IS NOT NULL)
+      UNION ALL
+      SELECT LAUS_code, state_fips, county_fips, county_state, year, labor_force, employed, unemployed,
+             unemployment_rate, fips, period FROM n)
+SELECT z.year, z.fips, z.state_fips, z.county_fips, string_split(z.county_state, ', ')[2] AS state,
+       sc.state_name AS state_full, string_split(z.county_state, ', ')[1] AS county,
+       z.labor_force, z.employed, z.unemployed, z.unemployment_rate, z.period
+FROM z LEFT JOIN state_codes sc ON sc.state_abbr = string_split(z.county_state, ', ')[2]
+"""

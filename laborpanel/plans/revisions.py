@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from laborpanel.functions.text import pad_state_code
 from laborpanel.operators.current import current_rows
-from laborpanel.plans.ingest import ingest_employment_sheets
+from laborpanel.operators.current import CURRENT_ROWS_SQL
+from laborpanel.plans.ingest import INGEST_EMPLOYMENT_SHEETS_SQL, ingest_employment_sheets
 from laborpanel.schemas import MEASURES
 from laborpanel.sources.tables import read_table
 
@@ -93,3 +94,36 @@ def revised_row_diff_job(spark: SparkSession, tables: str) -> DataFrame:
         read_table(spark, tables, "sheet_rows"), read_table(spark, tables, "raw_employment")
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+_SIDES = f"""WITH n AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY LAUS_code, year ORDER BY file DESC, row_no DESC) AS _rn
+    FROM ({INGEST_EMPLOYMENT_SHEETS_SQL}) WHERE year IS NOT NULL) WHERE _rn = 1),
+o AS ({CURRENT_ROWS_SQL})"""
+
+_DIFFERS = """(n.labor_force IS DISTINCT FROM o.labor_force OR n.employed IS DISTINCT FROM o.employed
+   OR n.unemployed IS DISTINCT FROM o.unemployed OR n.unemployment_rate IS DISTINCT FROM o.unemployment_rate)"""
+
+REVISION_IMPACT_BY_STATE_SQL = f"""{_SIDES}
+SELECT CASE WHEN length(o.state_fips) < 2 THEN lpad(o.state_fips, 2, '0') ELSE o.state_fips END AS state_fips,
+       n.year, CAST(count(*) AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE {_DIFFERS}) AS BIGINT) AS changed,
+       CAST(sum(n.labor_force - o.labor_force) AS BIGINT) AS labor_force_delta,
+       CAST(sum(n.unemployed - o.unemployed) AS BIGINT) AS unemployed_delta
+FROM n JOIN o ON n.LAUS_code = o.LAUS_code AND n.year = o.year
+GROUP BY 1, 2
+"""
+
+REVISED_ROW_DIFF_SQL = f"""{_SIDES},
+nn AS (SELECT * FROM n WHERE year BETWEEN 2012 AND 2017),
+oo AS (SELECT * FROM o WHERE year BETWEEN 2012 AND 2017)
+SELECT coalesce(n.LAUS_code, o.LAUS_code) AS LAUS_code, coalesce(n.year, o.year) AS year,
+       CASE WHEN o.LAUS_code IS NULL THEN 'added' WHEN n.LAUS_code IS NULL THEN 'removed' ELSE 'changed' END
+         AS change,
+       o.unemployment_rate AS old_rate, n.unemployment_rate AS new_rate
+FROM nn n FULL JOIN oo o ON n.LAUS_code = o.LAUS_code AND n.year = o.year
+WHERE o.LAUS_code IS NULL OR n.LAUS_code IS NULL OR {_DIFFERS}
+"""

@@ -17,13 +17,13 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborpanel.functions.numbers import is_bad_number, parse_decimal, parse_integral
 from laborpanel.functions.periods import period_from_file
 from laborpanel.functions.text import concat_key
-from laborpanel.operators.grid import MISSING_MARKER, replace_in_cells, trim_rows
+from laborpanel.operators.grid import MISSING_MARKER, trim_rows
 from laborpanel.operators.loads import WORKBOOK_SUFFIX, accepted_file
 from laborpanel.schemas import INGEST_COLUMNS, LOAD_RUNS_SCHEMA
 from laborpanel.sinks.files import write_parquet, write_period_parquet
@@ -51,41 +51,70 @@ def employment_data_rows(grid: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> Data
 
 
 def typed_employment_rows(data: DataFrame, sentinel: str = MISSING_MARKER) -> DataFrame:
-    """Types data rows; adds ``bad_columns`` (numbers that did not parse) and keeps ``cells``."""
-    cells = replace_in_cells("cells", sentinel, "0")
-    cols: dict[str, Column] = {}
-    bad: list[Column] = []
-    for name, i in TEXT_CELLS.items():
-        cols[name] = F.get(cells, i)
-    for name in NUMBER_COLUMNS:
-        if name in INTEGRAL_CELLS:
-            i, dtype = INTEGRAL_CELLS[name]
-            text = F.get(cells, i)
-            parsed = parse_integral(text, dtype)
-        else:
-            text = F.get(cells, DECIMAL_CELLS[name])
-            parsed = parse_decimal(text)
-        cols[name] = parsed
-        bad.append(F.when(is_bad_number(text, parsed), F.lit(name)))
-    return data.select(
+    """Types data rows; adds ``bad_columns`` (numbers that did not parse) and keeps ``cells``.
+
+    Three narrow projections: cells are picked and sentinel-replaced one by one, then parsed, then
+    checked. Each stage references the previous one's columns, so every cell is replaced and
+    parsed once (Catalyst does not inline an expensive expression into several uses).
+    """
+    positions = {**TEXT_CELLS, **{n: i for n, (i, _) in INTEGRAL_CELLS.items()}, **DECIMAL_CELLS}
+    cell = F.col("cells")
+    picked = data.select(
+        "file",
+        "row_no",
+        "cells",
+        *[
+            F.when(F.get(cell, i) == sentinel, F.lit("0")).otherwise(F.get(cell, i)).alias(f"_t_{n}")
+            for n, i in positions.items()
+        ],
+    )
+    parsed = picked.select(
+        "*",
+        *[
+            parse_integral(F.col(f"_t_{n}"), dtype).alias(n)
+            for n, (_, dtype) in INTEGRAL_CELLS.items()
+        ],
+        *[parse_decimal(F.col(f"_t_{n}")).alias(n) for n in DECIMAL_CELLS],
+    )
+    # names of faulty columns joined with commas (NULLs skipped); no lambda, so it stays in codegen
+    bad = F.concat_ws(
+        ",", *[F.when(is_bad_number(F.col(f"_t_{n}"), F.col(n)), F.lit(n)) for n in NUMBER_COLUMNS]
+    )
+    flagged = parsed.withColumn("_bad", bad)
+    return flagged.select(
         "file",
         "row_no",
-        *[c.alias(n) for n, c in cols.items()],
-        concat_key(cols["state_fips"], cols["county_fips"]).alias("fips"),
+        *[F.col(f"_t_{n}").alias(n) for n in TEXT_CELLS],
+        *NUMBER_COLUMNS,
+        concat_key(F.col("_t_state_fips"), F.col("_t_county_fips")).alias("fips"),
         period_from_file("file").alias("period"),
-        F.array_compact(F.array(*bad)).alias("bad_columns"),
+        F.when(F.col("_bad") == "", F.array().cast("array<string>"))
+        .otherwise(F.split(F.col("_bad"), ","))
+        .alias("bad_columns"),
         "cells",
     )
 
 
+def rows_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, projected to ``columns``, evaluated after ``df``.
+
+    A plain ``filter`` would be pushed below the projections that compute ``condition`` and
+    recompute every parse there. Emitting the kept rows through a generator (``inline`` of a
+    one-element array, or of NULL to drop the row) keeps the filter above them, so each cell is
+    parsed once.
+    """
+    kept = F.when(condition, F.array(F.struct(*columns)))
+    return df.select(F.inline(kept)).select(*columns)
+
+
 def ingest_employment_sheets(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns (rows, quarantine). ``rows`` has the ingest columns (``file, row_no``, the ten raw
     columns, ``period``); ``quarantine`` has ``file, row_no, bad_columns, cells`` with the
     original cells."""
     typed = typed_employment_rows(employment_data_rows(grid))
-    rows = typed.filter(F.size("bad_columns") == 0).select(*INGEST_COLUMNS)
-    quarantine = typed.filter(F.size("bad_columns") > 0).select(
-        "file", "row_no", "bad_columns", "cells"
+    rows = rows_where(typed, F.size("bad_columns") == 0, INGEST_COLUMNS)
+    quarantine = rows_where(
+        typed, F.size("bad_columns") > 0, ["file", "row_no", "bad_columns", "cells"]
     )
     return rows, quarantine
 

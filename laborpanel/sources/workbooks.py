@@ -22,11 +22,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree.ElementTree import iterparse
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -264,6 +266,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield flush()
 
 
+def _ship_by_value() -> None:
+    """Lets executors run the decoder without the package installed: this module depends only on
+    the standard library and pyarrow, so its functions travel with the task."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def read_workbook_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """The raw bytes of the workbooks under ``path`` (``path``, ``content``)."""
     reader = spark.read.format("binaryFile")
@@ -280,6 +288,7 @@ def decode_workbooks(
     ``grid``: ``file`` (base name), ``row_no``, ``cells``. ``errors``: ``file``, ``error`` for
     workbooks that could not be read.
     """
+    _ship_by_value()
     decoded = read_workbook_files(spark, path, glob).mapInArrow(_decode_batches, DECODED_DDL)
     errors = decoded.filter(F.col("error").isNotNull()).select("file", "error")
     # a workbook that failed part-way contributes no rows at all

@@ -109,14 +109,20 @@ MERGE_KEY = ["LAUS_code", "year"]
 MERGED_COLUMNS = [*RAW_CORE_COLUMNS, "period"]
 
 
-def merge_revised(new_rows: DataFrame, raw: DataFrame) -> DataFrame:
+def merge_revised(new_rows: DataFrame, raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Upsert by ``(LAUS_code, year)``: every new row, plus raw rows whose key is not new.
 
-    Keys with a NULL part never match, so such raw rows stay and such new rows are added.
+    ``new_rows`` are ingested rows (with ``file``); ``raw`` is in the raw-zone layout. Keys with a
+    NULL part never match, so such raw rows stay and such new rows are added. New rows keep their
+    workbook as ``source_file``, and raw rows loaded from the same workbooks are replaced too, so
+    merging the same workbooks again changes nothing (NULL-year rows are not added twice).
     """
-    keys = new_rows.select(*MERGE_KEY)
-    kept = raw.join(keys, MERGE_KEY, "left_anti").select(*MERGED_COLUMNS)
-    return new_rows.select(*MERGED_COLUMNS).unionByName(kept)
+    loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
+    new = as_raw_rows(new_rows, loaded_at)
+    kept = raw.join(new.select(*MERGE_KEY), MERGE_KEY, "left_anti").join(
+        new.select("source_file").distinct(), "source_file", "left_anti"
+    )
+    return new.select(*RAW_COLUMNS).unionByName(kept.select(*RAW_COLUMNS))
 
 
 def merge_revised_periods_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -126,10 +126,17 @@ def merge_revised(new_rows: DataFrame, raw: DataFrame, loaded_at: datetime | Non
 
 
 def merge_revised_periods_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Merges the landed workbooks into the raw zone and writes the merged zone by period."""
-    new, _ = ingest_employment_sheets(read_table(spark, tables, "sheet_rows"))
-    merged = merge_revised(new, read_table(spark, tables, "raw_employment"))
-    path = write_parquet(merged, f"{new_run_folder(spark, 'merged')}/raw", partition_by=("period",))
+    """Merges the landed workbooks into the raw zone and writes the merged zone by period.
+
+    The ingested rows are staged once (they feed the key list, the workbook list and the union),
+    so the workbooks are parsed once and a stopped merge can restart from the staged rows.
+    """
+    folder = new_run_folder(spark, "merged")
+    new, quarantine = ingest_employment_sheets(read_table(spark, tables, "sheet_rows"))
+    write_parquet(quarantine, f"{folder}/quarantine")
+    staged = spark.read.parquet(write_parquet(new, f"{folder}/new"))
+    merged = merge_revised(staged, read_table(spark, tables, "raw_employment"))
+    path = write_parquet(merged, f"{folder}/raw", partition_by=("period",))
     return spark.read.parquet(path).select(*MERGED_COLUMNS)
 
 

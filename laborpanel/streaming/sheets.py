@@ -27,20 +27,25 @@ log = logging.getLogger(__name__)
 
 def _write_batch(raw_zone: str, quarantine: str, skipped: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = ingest_employment_sheets(batch)
-        tag = F.lit(batch_id).cast("bigint").alias("load_batch")
-        for df, path, parts in (
-            (rows, raw_zone, ("period", "load_batch")),
-            (bad, quarantine, ("load_batch",)),
-            (skipped_files(batch), skipped, ("load_batch",)),
-        ):
-            (
-                df.select("*", tag)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*parts)
-                .parquet(path)
-            )
+        # the micro-batch (bounded by the trigger size) feeds three writes; keep it for them
+        batch.persist()
+        try:
+            rows, bad = ingest_employment_sheets(batch)
+            tag = F.lit(batch_id).cast("bigint").alias("load_batch")
+            for df, path, parts in (
+                (rows, raw_zone, ("period", "load_batch")),
+                (bad, quarantine, ("load_batch",)),
+                (skipped_files(batch), skipped, ("load_batch",)),
+            ):
+                (
+                    df.select("*", tag)
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy(*parts)
+                    .parquet(path)
+                )
+        finally:
+            batch.unpersist()
 
     return write
 

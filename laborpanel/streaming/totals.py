@@ -84,19 +84,31 @@ def _contributions(df: DataFrame, sign: int) -> DataFrame:
 def _apply_changes(spark: SparkSession, store: str):
     winners_path, deltas_path = f"{store}/winners", f"{store}/deltas"
 
+    def _write(df: DataFrame, path: str) -> None:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(path)
+        )
+
     def apply(changed: DataFrame, batch_id: int) -> None:
-        new = changed.select(
-            *KEY,
-            pad_state_code(F.col("w.state_fips")).alias("s"),
-            F.col("LAUS_code").startswith("CT").cast("int").alias("is_town"),
-            *[F.col(f"w.{c}").alias(c) for c in COUNTS],
-            F.lit(batch_id).cast("bigint").alias("batch"),
+        # the micro-batch is read once: its winners are written first, and everything else is
+        # computed from that written partition, so the stateful aggregation never runs twice
+        _write(
+            changed.select(
+                *KEY,
+                pad_state_code(F.col("w.state_fips")).alias("s"),
+                F.col("LAUS_code").startswith("CT").cast("int").alias("is_town"),
+                *[F.col(f"w.{c}").alias(c) for c in COUNTS],
+                F.lit(batch_id).cast("bigint").alias("batch"),
+            ),
+            winners_path,
         )
-        earlier = (
-            spark.read.schema(WINNERS_SCHEMA)
-            .parquet(winners_path)
-            .filter(F.col("batch") < batch_id)
-            .join(changed.select(*KEY), KEY, "left_semi")
+        winners = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path)
+        new = winners.filter(F.col("batch") == batch_id)
+        earlier = winners.filter(F.col("batch") < batch_id).join(
+            new.select(*KEY), KEY, "left_semi"
         )
         latest = Window.partitionBy(*KEY).orderBy(F.col("batch").desc())
         previous = (
@@ -114,13 +126,7 @@ def _apply_changes(spark: SparkSession, store: str):
             )
             .withColumn("batch", F.lit(batch_id).cast("bigint"))
         )
-        for df, path in ((new, winners_path), (deltas, deltas_path)):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(path)
-            )
+        _write(deltas, deltas_path)
 
     return apply
 

@@ -139,9 +139,9 @@ def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def header_conformance(grid: DataFrame, suffix: str = ".xlsx") -> DataFrame:
-    """Checks each file's header row against the reference header.
+    """Checks each file's header row against the expected header.
 
-    The reference is row 0 of the first accepted file in name order (read with a one-row job).
+    The expected header is row 0 of the first accepted file in name order (read with a one-row job).
     Output: ``file, has_header, width, matches, spacer_blank``; ``matches`` compares position by
     position with NULLs equal, and is false for a file without a header.
     """
@@ -205,7 +205,7 @@ def sheet_file_profile(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB dialect), for tests
 
 _LAST_ROW = "WITH f AS (SELECT file, max(row_no) AS m FROM sheet_rows GROUP BY file)"
 

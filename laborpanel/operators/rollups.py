@@ -205,7 +205,7 @@ def county_rate_matrix(raw: DataFrame, first_year: int = 1990, last_year: int =
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB dialect), for tests
 
 _CURRENT = f"WITH cur AS ({CURRENT_ROWS_SQL})"
 _PAD = "CASE WHEN length(state_fips) < 2 THEN lpad(state_fips, 2, '0') ELSE state_fips END"

@@ -164,7 +164,7 @@ def areas_entering_leaving(raw: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB dialect), for tests
 
 _CURRENT = f"WITH cur AS ({CURRENT_ROWS_SQL})"
 

@@ -152,7 +152,7 @@ def labor_force_participation_job(spark: SparkSession, tables: str) -> DataFrame
     return labor_force_participation(population, processed.filter(F.col("year") == 2021))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB dialect), for tests
 
 _NEW = f"n AS ({INGEST_EMPLOYMENT_SHEETS_SQL})"
 

@@ -96,7 +96,7 @@ def revised_row_diff_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- the same rules in SQL (DuckDB dialect), for tests
 
 _SIDES = f"""WITH n AS (
   SELECT * EXCLUDE (_rn) FROM (

@@ -2,15 +2,18 @@
 inside whole-stage code generation and is pushed down where Catalyst can push it."""
 
 from laborpanel.functions.numbers import (
+    cast_column,
     is_bad_number,
     parse_decimal,
     parse_integral,
     parse_integer_strict,
     strip_space,
+    to_numeric,
 )
 from laborpanel.functions.periods import format_period, period_from_file, year_from_two_digits
 from laborpanel.functions.text import (
     concat_key,
+    map_lookup,
     pad_state_code,
     split_field,
     split_pieces,
@@ -18,9 +21,11 @@ from laborpanel.functions.text import (
 )
 
 __all__ = [
+    "cast_column",
     "concat_key",
     "format_period",
     "is_bad_number",
+    "map_lookup",
     "pad_state_code",
     "parse_decimal",
     "parse_integer_strict",
@@ -30,5 +35,6 @@ __all__ = [
     "split_pieces",
     "starts_with",
     "strip_space",
+    "to_numeric",
     "year_from_two_digits",
 ]

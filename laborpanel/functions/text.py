@@ -47,3 +47,13 @@ def pad_state_code(code) -> Column:
 def starts_with(code, prefix: str) -> Column:
     """True when ``code`` starts with ``prefix`` (case-sensitive); NULL for a NULL code."""
     return as_col(code).startswith(prefix)
+
+
+def map_lookup(c, mapping: dict[str, str]) -> Column:
+    """The value ``mapping`` holds for ``c``; NULL for an unknown or NULL key. Exact match.
+
+    For a caller's small literal map. Spark folds the literal map into one constant. A lookup
+    kept in a table is joined instead (see ``plans.enrich.with_state_full``).
+    """
+    pairs = [F.lit(x) for kv in sorted(mapping.items()) for x in kv]
+    return F.try_element_at(F.create_map(*pairs), as_col(c))

@@ -205,6 +205,33 @@ def county_rate_matrix(raw: DataFrame, first_year: int = 1990, last_year: int =
     )
 
 
+def county_rate_anomalies(raw: DataFrame, threshold: float = 3.0, min_years: int = 5) -> DataFrame:
+    """County-years whose town-based rate departs from the county's own history.
+
+    For each county with at least ``min_years`` years of non-null rates, ``z`` is the year's rate
+    minus the county's mean rate, divided by the sample standard deviation of its rates; rows
+    with ``|z| >= threshold`` are returned. A county whose rate never varies has no anomalies.
+    The window is partitioned by county, which holds one row per year.
+    """
+    county = county_year_totals(raw).filter(F.col("unemployment_rate").isNotNull())
+    w = Window.partitionBy("fips")
+    rate = F.col("unemployment_rate")
+    stats = county.select(
+        "fips",
+        "year",
+        rate,
+        F.count(rate).over(w).alias("years"),
+        F.avg(rate).over(w).alias("mean_rate"),
+        F.stddev_samp(rate).over(w).alias("std_rate"),
+    )
+    scored = stats.filter((F.col("years") >= min_years) & (F.col("std_rate") > 0)).withColumn(
+        "z", (rate - F.col("mean_rate")) / F.col("std_rate")
+    )
+    return scored.filter(F.abs("z") >= threshold).select(
+        "fips", "year", "unemployment_rate", "mean_rate", "std_rate", "z"
+    )
+
+
 # ---------------------------------------------------------------- the same rules in SQL (DuckDB dialect), for tests
 
 _CURRENT = f"WITH cur AS ({CURRENT_ROWS_SQL})"
@@ -299,3 +326,13 @@ COUNTY_RATE_MATRIX_SQL = (
     )
     + "\nFROM c GROUP BY fips\n"
 )
+
+COUNTY_RATE_ANOMALIES_SQL = f"""WITH c AS ({COUNTY_YEAR_TOTALS_SQL}),
+r AS (SELECT fips, year, unemployment_rate FROM c WHERE unemployment_rate IS NOT NULL),
+s AS (SELECT *, count(unemployment_rate) OVER (PARTITION BY fips) AS years,
+             avg(unemployment_rate) OVER (PARTITION BY fips) AS mean_rate,
+             stddev_samp(unemployment_rate) OVER (PARTITION BY fips) AS std_rate FROM r)
+SELECT fips, year, unemployment_rate, mean_rate, std_rate,
+       (unemployment_rate - mean_rate) / std_rate AS z
+FROM s WHERE years >= 5 AND std_rate > 0 AND abs((unemployment_rate - mean_rate) / std_rate) >= 3
+"""

@@ -77,6 +77,10 @@ def county_rate_matrix_job(spark: SparkSession, tables: str) -> DataFrame:
     return rollups.county_rate_matrix(_raw(spark, tables))
 
 
+def county_rate_anomalies_job(spark: SparkSession, tables: str) -> DataFrame:
+    return rollups.county_rate_anomalies(_raw(spark, tables))
+
+
 # --- series
 
 

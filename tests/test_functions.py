@@ -113,3 +113,51 @@ def test_enrich_edge_labels(spark):
     assert by_county["Isla Municipio"]["state"] == "PR" and by_county["Isla Municipio"]["state_full"] is None
     assert by_county["Dale County"]["state"] == "al" and by_county["Dale County"]["state_full"] is None
     assert sum(1 for r in out if r["county"] is None) == 2
+
+
+def test_to_numeric_raise_and_coerce(spark):
+    import pytest
+
+    from laborpanel.functions import to_numeric
+
+    df = spark.createDataFrame([("2005.0",), (None,), ("N.A.",)], "v string")
+    assert [r[0] for r in df.select(to_numeric("v", "int", "coerce")).collect()] == [2005, None, None]
+    ok = df.filter("v IS NULL OR v <> 'N.A.'").select(to_numeric("v", "int"))
+    assert [r[0] for r in ok.collect()] == [2005, None]
+    with pytest.raises(Exception):
+        df.select(to_numeric("v", "int")).collect()
+
+
+def test_cast_column_takes_type_names(spark):
+    import pytest
+
+    from pyspark.sql.types import IntegerType
+
+    from laborpanel.functions import cast_column
+
+    df = spark.createDataFrame([("7",)], "v string")
+    assert df.select(cast_column("v", "int")).first()[0] == 7
+    with pytest.raises(TypeError):
+        cast_column("v", IntegerType)
+
+
+def test_map_lookup_exact_keys(spark):
+    from laborpanel.functions import map_lookup
+
+    got = _one_col(spark, ["AL", "al", "PR", None], lambda c: map_lookup(c, {"AL": "Alabama", "DC": "District"}))
+    assert got == ["Alabama", None, None, None]
+
+
+def test_period_manifest_and_tagging(spark):
+    from laborpanel.sources.manifest import pending_periods, period_manifest, tag_periods
+
+    manifest = period_manifest(spark)
+    rows = {r["period"]: r for r in manifest.collect()}
+    assert len(rows) == 32
+    assert rows[1999]["source_name"] == "laucnty99.xlsx" and rows[2000]["yy"] == "00"
+    assert rows[2005]["target_name"] == "us_employment_2005.parquet"
+    files = spark.createDataFrame([("laucnty99_00001.xlsx",), ("laucnty00.xlsx",), ("other.xlsx",)], "file string")
+    tagged = {r["file"]: r["period"] for r in tag_periods(files, manifest).collect()}
+    assert tagged == {"laucnty99_00001.xlsx": 1999, "laucnty00.xlsx": 2000, "other.xlsx": None}
+    loaded = spark.createDataFrame([(y,) for y in range(1990, 2018)], "period int")
+    assert sorted(r["period"] for r in pending_periods(manifest, loaded).collect()) == list(range(2018, 2022))

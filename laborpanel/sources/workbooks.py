@@ -11,7 +11,8 @@ used). The sheet XML is streamed, one row element at a time, so memory does not
 sheet. Rows run from the first to the last row holding a non-empty cell, interior empty rows
 included; ``row_no`` is the sheet row number minus one, so the first sheet row is ``row_no`` 0.
 Every row is padded with NULL cells to the widest row of its sheet (or the sheet's declared
-dimension, if wider); the padding is a per-file aggregate joined back in Spark.
+dimension, if wider); a first pass over the sheet finds the width, so rows are padded as they are
+emitted and a damaged workbook fails before it contributes any row.
 
 A workbook that cannot be decoded is reported by name in a separate frame instead of failing
 the job.
@@ -45,11 +46,10 @@ DECODED_SCHEMA = pa.schema(
         ("file", pa.string()),
         ("row_no", pa.int32()),
         ("cells", pa.list_(pa.string())),
-        ("min_width", pa.int32()),
         ("error", pa.string()),
     ]
 )
-DECODED_DDL = "file string, row_no int, cells array<string>, min_width int, error string"
+DECODED_DDL = "file string, row_no int, cells array<string>, error string"
 
 BATCH_ROWS = 8192
 
@@ -206,15 +206,24 @@ def declared_width(zf: zipfile.ZipFile, sheet: str) -> int:
     return 0
 
 
-def decode_workbook(data: bytes) -> tuple[int, Iterator[tuple[int, list[str | None]]]]:
-    """(declared width, row iterator) of the first sheet of a workbook given as bytes."""
+def decode_workbook(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """Rows of the first sheet of a workbook given as bytes, padded to the sheet's width.
+
+    Two streaming passes over the sheet: the first finds the widest row (and surfaces any damage
+    before a row is returned), the second yields the rows padded with NULL cells to that width or
+    the declared dimension, whichever is wider.
+    """
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
     except zipfile.BadZipFile as ex:
         raise WorkbookError(f"not a zip package: {ex}") from ex
     sheet, strings_part = locate_parts(zf)
     strings = shared_strings(zf, strings_part)
-    return declared_width(zf, sheet), sheet_rows(zf.open(sheet), strings)
+    width = declared_width(zf, sheet)
+    for _, cells in sheet_rows(zf.open(sheet), strings):
+        width = max(width, len(cells))
+    for row_no, cells in sheet_rows(zf.open(sheet), strings):
+        yield row_no, cells + [None] * (width - len(cells))
 
 
 def base_name(path: str) -> str:
@@ -222,7 +231,7 @@ def base_name(path: str) -> str:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, rows, cells, widths, errors = [], [], [], [], []
+    files, rows, cells, errors = [], [], [], []
 
     def flush():
         batch = pa.RecordBatch.from_arrays(
@@ -230,12 +239,11 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 pa.array(files, pa.string()),
                 pa.array(rows, pa.int32()),
                 pa.array(cells, pa.list_(pa.string())),
-                pa.array(widths, pa.int32()),
                 pa.array(errors, pa.string()),
             ],
             schema=DECODED_SCHEMA,
         )
-        for buf in (files, rows, cells, widths, errors):
+        for buf in (files, rows, cells, errors):
             buf.clear()
         return batch
 
@@ -245,12 +253,10 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for i, path in enumerate(paths):
             name = base_name(path)
             try:
-                width, it = decode_workbook(contents[i].as_py())
-                for row_no, row_cells in it:
+                for row_no, row_cells in decode_workbook(contents[i].as_py()):
                     files.append(name)
                     rows.append(row_no)
                     cells.append(row_cells)
-                    widths.append(width)
                     errors.append(None)
                     if len(files) >= BATCH_ROWS:
                         yield flush()
@@ -258,7 +264,6 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 files.append(name)
                 rows.append(None)
                 cells.append(None)
-                widths.append(None)
                 errors.append(f"{type(ex).__name__}: {ex}")
         if files:
             yield flush()
@@ -290,18 +295,6 @@ def decode_workbooks(
     """
     _ship_by_value()
     decoded = read_workbook_files(spark, path, glob).mapInArrow(_decode_batches, DECODED_DDL)
+    grid = decoded.filter(F.col("error").isNull()).select("file", "row_no", "cells")
     errors = decoded.filter(F.col("error").isNotNull()).select("file", "error")
-    # a workbook that failed part-way contributes no rows at all
-    ok = decoded.filter(F.col("error").isNull()).join(errors.select("file"), "file", "left_anti")
-    widths = ok.groupBy("file").agg(
-        F.greatest(F.max(F.size("cells")), F.max("min_width")).alias("_width")
-    )
-    padded = ok.join(widths, "file").select(
-        "file",
-        "row_no",
-        F.concat(
-            "cells",
-            F.array_repeat(F.lit(None).cast("string"), F.col("_width") - F.size("cells")),
-        ).alias("cells"),
-    )
-    return padded, errors
+    return grid, errors

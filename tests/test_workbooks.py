@@ -103,3 +103,13 @@ def test_width_is_the_widest_row_without_dimension(spark, scratch):
         (0, ["a", None, None]),
         (1, ["b", None, "c"]),
     ]
+
+
+def test_decode_runs_once_without_a_shuffle(spark, scratch):
+    folder = scratch.replace("file:", "")
+    os.makedirs(folder)
+    _package(os.path.join(folder, "one.xlsx"), _sheet('<row r="1"><c r="A1"><v>1</v></c></row>'), None)
+    grid, _ = decode_workbooks(spark, scratch)
+    plan = grid._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert "Exchange" not in plan

@@ -12,7 +12,7 @@ RELS = "http://schemas.openxmlformats.org/package/2006/relationships"
 DOC = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def _package(path: str, sheet_xml: str, shared: list[str] | None, second_sheet_first_in_zip=True):
+def _package(path: str, sheet_xml: str, shared: list[str] | None):
     """Writes a workbook whose first sheet (by workbook order) is ``sheet_xml``.
 
     The first sheet is stored as ``sheet2.xml`` and listed second among the relationships, so the

@@ -111,7 +111,11 @@ def ingest_employment_sheets(grid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns (rows, quarantine). ``rows`` has the ingest columns (``file, row_no``, the ten raw
     columns, ``period``); ``quarantine`` has ``file, row_no, bad_columns, cells`` with the
     original cells."""
-    typed = typed_employment_rows(employment_data_rows(grid))
+    return split_typed(typed_employment_rows(employment_data_rows(grid)))
+
+
+def split_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows split into rows to load and rows to quarantine."""
     rows = rows_where(typed, F.size("bad_columns") == 0, INGEST_COLUMNS)
     quarantine = rows_where(
         typed, F.size("bad_columns") > 0, ["file", "row_no", "bad_columns", "cells"]

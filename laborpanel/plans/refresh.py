@@ -86,21 +86,11 @@ def refresh(
 
 
 def seed_raw_zone(raw: DataFrame, path: str) -> str:
-    """Lays out a raw-zone table as a dataset partitioned by period, as loads maintain it."""
-    return write_parquet(raw.select(*RAW_COLUMNS), path, partition_by=("period",))
-
+    """Writes a raw-zone table as a dataset partitioned by period, the layout loads maintain.
 
-def refresh_employment_end_to_end_job(spark: SparkSession, tables: str) -> DataFrame:
-    folder = new_run_folder(spark, "refresh")
-    raw_zone = seed_raw_zone(read_table(spark, tables, "raw_employment"), f"{folder}/raw")
-    return refresh(
-        spark,
-        read_table(spark, tables, "sheet_rows"),
-        raw_zone,
-        read_table(spark, tables, "state_codes"),
-        folder,
-        f"employment_refreshed_{folder.rsplit('-', 1)[-1]}",
-    )
+    A one-time migration: afterwards every refresh rewrites only the periods it lands.
+    """
+    return write_parquet(raw.select(*RAW_COLUMNS), path, partition_by=("period",))
 
 
 # ------------------------------------------------------------------------------ merge

@@ -53,3 +53,31 @@ def test_year_filter_prunes_partitions(spark, scratch, small):
 def test_exact_quartiles_never_gather_group_values(spark, small):
     plan = _plan(rate_quartiles_by_state_year(read_table(spark, small, "raw_employment")))
     assert "collect_list" not in plan and "percentile(" not in plan
+
+
+def test_top_k_per_year_limits_before_the_shuffle(spark, small):
+    from laborpanel.operators.series import top_rate_areas_per_year
+
+    plan = _plan(top_rate_areas_per_year(read_table(spark, small, "raw_employment")))
+    # one partial limit below the exchange for current rows and one for the per-year ranking
+    assert plan.count("WindowGroupLimit") >= 3
+
+
+def test_distinct_counts_are_combined_map_side(spark, small):
+    from laborpanel.operators.rollups import state_area_counts_by_year
+
+    plan = _plan(state_area_counts_by_year(read_table(spark, small, "raw_employment")))
+    assert "partial_count" in plan and "collect_set" not in plan and "collect_list" not in plan
+
+
+def test_lookup_broadcast_is_size_checked(spark, small):
+    from pyspark.sql import functions as F
+
+    from laborpanel.operators.lookup import bounded_broadcast
+
+    states = read_table(spark, small, "state_codes")
+    hinted = bounded_broadcast(states, 100)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower()
+    big = spark.range(1000).withColumn("k", F.col("id"))
+    unhinted = bounded_broadcast(big, 100)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in unhinted.lower()

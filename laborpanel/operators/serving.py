@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from laborpanel.schemas import PROCESSED_COLUMNS
 
+
 def filter_state_year(
     processed: DataFrame, states: Sequence[str], years: Sequence[int], state_col: str = "state"
 ) -> DataFrame:
@@ -21,6 +22,7 @@ def filter_state_year(
         F.col(state_col).isin(list(states)) & F.col("year").isin(list(years))
     )
 
+
 def exclude_blanks(processed: DataFrame, cols: Sequence[str] = ("state", "year")) -> DataFrame:
     """Drops rows where any of ``cols`` is NULL or, for text, the empty string."""
     types = dict(processed.dtypes)
@@ -32,6 +34,7 @@ def exclude_blanks(processed: DataFrame, cols: Sequence[str] = ("state", "year")
         cond = cond & keep
     return processed.filter(cond)
 
+
 def facet_values(processed: DataFrame, col: str = "state") -> DataFrame:
     """Distinct values of a dropdown column (NULL included) with their row counts.
 
@@ -40,6 +43,7 @@ def facet_values(processed: DataFrame, col: str = "state") -> DataFrame:
     extra = [F.first("state_full").alias("state_full")] if col == "state" else []
     return processed.groupBy(col).agg(*extra, F.count(F.lit(1)).alias("rows"))
 
+
 def year_facet_values(processed: DataFrame) -> DataFrame:
     """Distinct years (NULL included) with row counts and rows with a blank state."""
     s = F.col("state")
@@ -48,12 +52,14 @@ def year_facet_values(processed: DataFrame) -> DataFrame:
         F.count(F.when(s.isNull() | (s == ""), 1)).alias("blank_state"),
     )
 
+
 def county_history(processed: DataFrame, fips: Sequence[str]) -> DataFrame:
     """Every row of the chosen counties, ordered by county and year (NULL years first)."""
     return processed.filter(F.col("fips").isin(list(fips))).orderBy(
         F.col("fips").asc_nulls_first(), F.col("year").asc_nulls_first()
     )
 
+
 def preview_rows(processed: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` rows in a total order (fips, year, county, then every other column).
 
@@ -68,6 +74,9 @@ def preview_rows(processed: DataFrame, n: int = 20) -> DataFrame:
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *PROCESSED_COLUMNS)
 
+
+_ENRICHED = "enriched"
+
 FILTER_STATE_YEAR_SQL_TEMPLATE = """
 SELECT * FROM {src}
 WHERE state IN (SELECT state_abbr FROM state_codes

@@ -75,8 +75,6 @@ def preview_rows(processed: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *PROCESSED_COLUMNS)
 
 
-_ENRICHED = "enriched"
-
 FILTER_STATE_YEAR_SQL_TEMPLATE = """
 SELECT * FROM {src}
 WHERE state IN (SELECT state_abbr FROM state_codes

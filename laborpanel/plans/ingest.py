@@ -25,6 +25,7 @@ from laborpanel.functions.periods import period_from_file
 from laborpanel.functions.text import concat_key
 from laborpanel.operators.grid import MISSING_MARKER, trim_rows
 from laborpanel.operators.loads import WORKBOOK_SUFFIX, accepted_file
+from laborpanel.operators.lookup import spread
 from laborpanel.schemas import INGEST_COLUMNS, LOAD_RUNS_SCHEMA
 from laborpanel.sinks.files import write_parquet, write_period_parquet
 from laborpanel.sources.tables import read_table
@@ -46,8 +47,13 @@ NUMBER_COLUMNS = ["year", "labor_force", "employed", "unemployed", "unemployment
 
 
 def employment_data_rows(grid: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
-    """Data rows of accepted workbooks: preamble and footer rows removed, per file."""
-    return trim_rows(grid.filter(accepted_file("file", suffix)), PREAMBLE_ROWS, FOOTER_ROWS)
+    """Data rows of accepted workbooks: preamble and footer rows removed, per file.
+
+    Parsing is the costly part of the ingest, so a grid stored in too few files is spread over
+    the cluster's cores first (``operators.lookup.spread``; a no-op for a grid of many files).
+    """
+    accepted = spread(grid.filter(accepted_file("file", suffix)))
+    return trim_rows(accepted, PREAMBLE_ROWS, FOOTER_ROWS)
 
 
 def typed_employment_rows(data: DataFrame, sentinel: str = MISSING_MARKER) -> DataFrame:

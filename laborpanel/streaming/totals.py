@@ -9,7 +9,7 @@ Two kinds of state are involved:
 * Per state and year, the totals. ``foreachBatch`` turns every changed key into a retraction of
   the previous winner's contribution and an insertion of the new one, summed per
   ``(state, year)`` into a small delta table, partitioned by batch id. A replayed micro-batch
-  rewrites its own partitions, and reads only winners of earlier batches, so replays are
+  rewrites its own partitions and reads only winners up to its own batch, so replays are
   idempotent and a restart never counts a row twice.
 
 The totals are the sum of all deltas, a table with one row per state, year and batch.
@@ -106,14 +106,18 @@ def _apply_changes(spark: SparkSession, store: str):
             winners_path,
         )
         winners = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path)
-        new = winners.filter(F.col("batch") == batch_id)
-        earlier = winners.filter(F.col("batch") < batch_id).join(
-            new.select(*KEY), KEY, "left_semi"
-        )
+        changed_keys = winners.filter(F.col("batch") == batch_id).select(*KEY)
+        # per changed key, its winners up to this batch, newest first: the first is this batch's
+        # winner and the second the one it replaces (absent for a key seen for the first time)
         latest = Window.partitionBy(*KEY).orderBy(F.col("batch").desc())
-        previous = (
-            earlier.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1").drop("_rn")
+        ranked = (
+            winners.filter(F.col("batch") <= batch_id)
+            .join(changed_keys, KEY, "left_semi")
+            .withColumn("_rn", F.row_number().over(latest))
+            .filter(F.col("_rn") <= 2)
         )
+        new = ranked.filter(F.col("_rn") == 1).drop("_rn")
+        previous = ranked.filter(F.col("_rn") == 2).drop("_rn")
         deltas = (
             _contributions(new, 1)
             .unionByName(_contributions(previous, -1))

@@ -113,3 +113,16 @@ def test_grid_without_data_gives_empty_outputs(spark):
     good, bad = ingest_employment_sheets(grid)
     assert good.count() == 0 and bad.count() == 0
     assert sheet_file_profile(grid).filter(F.col("rows") > 0).count() == 0
+
+
+def test_leading_and_trailing_drops_are_per_file(spark):
+    from laborpanel.operators.grid import drop_leading_rows, drop_trailing_rows
+
+    rows = [("a.xlsx", i, [str(i)]) for i in range(10)] + [("b.xlsx", i, [str(i)]) for i in range(7)]
+    grid = spark.createDataFrame(rows, GRID_SCHEMA)
+    lead = {(r["file"], r["row_no"]) for r in drop_leading_rows(grid, 5).collect()}
+    assert lead == {("a.xlsx", i) for i in range(6, 10)} | {("b.xlsx", 6)}
+    tail = drop_trailing_rows(grid, 3).groupBy("file").agg(F.max("row_no").alias("m")).collect()
+    assert {r["file"]: r["m"] for r in tail} == {"a.xlsx": 6, "b.xlsx": 3}
+    both = drop_trailing_rows(drop_leading_rows(grid, 5), 3).collect()
+    assert sorted(r["row_no"] for r in both if r["file"] == "a.xlsx") == [6]

@@ -157,12 +157,15 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
             yield pa.RecordBatch.from_arrays([rows["lang"], packed], names=["lang", "vector"])
 
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     picked = (
-        labelled.where("lang is not null and text is not null")
-        .select("doc_id", "lang", "text", F.row_number().over(by_hash).alias("nth"))
+        usable.select("doc_id", "lang", F.row_number().over(by_hash).alias("nth"))
         .where(F.col("nth") <= per_language)
-        .select("lang", "text")
+        .select("doc_id", "lang")
+        .distinct()
     )
+    # Only ids are ranked; the texts of these few, a bounded number per language, follow.
+    picked = usable.join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "text")
     rows = picked.mapInArrow(vectors, "lang string, vector binary").where("vector is not null").collect()
     if not rows:
         raise ValueError("no labelled document with letters to learn languages from")

@@ -124,8 +124,8 @@ def fingerprint(hashes: PrefixHashes) -> str:
         if len(smallest) >= SKETCH or keep >= len(mixed):
             break
         keep *= 4
-    short = (smallest[:SKETCH] >> np.uint64(24)).tolist()
-    return f"{hashes.size:x}.{whole[0]:08x}{whole[1]:08x}." + "".join(f"{x:010x}" for x in short)
+    short = (smallest[:SKETCH] >> np.uint64(32)).tolist()
+    return f"{hashes.size:x}.{whole[0]:08x}{whole[1]:08x}." + "".join(f"{x:08x}" for x in short)
 
 
 def likeness(one: str, other: str) -> float:
@@ -133,7 +133,7 @@ def likeness(one: str, other: str) -> float:
     if one == other:
         return 1.0
     a, b = (
-        {text[i : i + 10] for i in range(0, len(text), 10)}
+        {text[i : i + 8] for i in range(0, len(text), 8)}
         for text in (one.rpartition(".")[2], other.rpartition(".")[2])
     )
     if not a or not b:
@@ -219,7 +219,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         .repartitionByRange(F.desc("doc_id"))
         .sortWithinPartitions(F.desc("doc_id"))
         .mapInArrow(within_range, ROW_SCHEMA)
-        .write.parquet(stored)
+        .write.option("compression", "zstd")
+        .parquet(stored)
     )
     rows = spark.read.schema(ROW_SCHEMA).parquet(stored)
     edges = rows.where("edge is not null")

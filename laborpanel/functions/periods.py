@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from laborpanel.functions.util import as_col
 
-# The series starts in 1990; two-digit years are read in the window [FIRST_YEAR, FIRST_YEAR + 99].
+# The series starts in 1990. Two-digit years are read in the hundred years from FIRST_YEAR on, so
+# every later workbook gets a period of its own; LAST_YEAR only ends the list of expected years.
 FIRST_YEAR = 1990
 LAST_YEAR = 2021
 
 
-def year_from_two_digits(yy, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> Column:
+def year_from_two_digits(yy, first: int = FIRST_YEAR, last: int | None = None) -> Column:
     """A two-digit year read in ``[first, last]``; NULL when it falls outside the window.
 
+    Without ``last`` the window is a hundred years long and no year falls outside.
+
     ``to_date('90', 'yy')`` would give 2090, so the century is chosen arithmetically.
     """
+    last = first + 99 if last is None else last
     y = as_col(yy).cast("int")
     century = first - first % 100
     full = F.when(y >= first % 100, y + century).otherwise(y + century + 100)
@@ -24,7 +28,7 @@ def year_from_two_digits(yy, first: int = FIRST_YEAR, last: int = LAST_YEAR) ->
 
 
 def period_from_file(
-    file, prefix: str = "laucnty", first: int = FIRST_YEAR, last: int = LAST_YEAR
+    file, prefix: str = "laucnty", first: int = FIRST_YEAR, last: int | None = None
 ) -> Column:
     """The period of a workbook from the two digits that follow ``prefix`` in its name."""
     digits = F.regexp_extract(as_col(file), prefix + r"([0-9]{2})", 1)

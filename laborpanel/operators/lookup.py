@@ -35,16 +35,3 @@ def state_names_by_code(states: DataFrame) -> DataFrame:
         states.select(F.col("state_fips").alias("_code"), "state_name"),
         STATE_LOOKUP_MAX_ROWS,
     )
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    A large table stored as few files (or one row group) scans as few tasks, and everything up
-    to the first shuffle would run in them. Such input is redistributed round robin; input that
-    already scans as enough tasks is returned unchanged, so on a cluster this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

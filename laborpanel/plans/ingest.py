@@ -25,7 +25,6 @@ from laborpanel.functions.periods import period_from_file
 from laborpanel.functions.text import concat_key
 from laborpanel.operators.grid import MISSING_MARKER, trim_rows
 from laborpanel.operators.loads import WORKBOOK_SUFFIX, accepted_file
-from laborpanel.operators.lookup import spread
 from laborpanel.schemas import INGEST_COLUMNS, LOAD_RUNS_SCHEMA
 from laborpanel.sinks.files import write_parquet, write_period_parquet
 from laborpanel.sources.tables import read_table
@@ -47,13 +46,8 @@ NUMBER_COLUMNS = ["year", "labor_force", "employed", "unemployed", "unemployment
 
 
 def employment_data_rows(grid: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
-    """Data rows of accepted workbooks: preamble and footer rows removed, per file.
-
-    Parsing is the costly part of the ingest, so a grid stored in too few files is spread over
-    the cluster's cores first (``operators.lookup.spread``; a no-op for a grid of many files).
-    """
-    accepted = spread(grid.filter(accepted_file("file", suffix)))
-    return trim_rows(accepted, PREAMBLE_ROWS, FOOTER_ROWS)
+    """Data rows of accepted workbooks: preamble and footer rows removed, per file."""
+    return trim_rows(grid.filter(accepted_file("file", suffix)), PREAMBLE_ROWS, FOOTER_ROWS)
 
 
 def typed_employment_rows(data: DataFrame, sentinel: str = MISSING_MARKER) -> DataFrame:
@@ -142,19 +136,50 @@ def report_skipped(grid: DataFrame, folder: str) -> str:
     return path
 
 
+QUARANTINE_SCHEMA = "file string, row_no int, bad_columns array<string>, cells array<string>, run string"
+
+
+def add_quarantine(quarantine: DataFrame, files: DataFrame, folder: str) -> str:
+    """Adds one run's quarantined rows and the ``files`` it covered to those of earlier runs.
+
+    Earlier runs are never touched; ``current_quarantine`` tells which rows still hold.
+    """
+    run = F.lit(f"run-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}")
+    for rows, name in ((quarantine, "quarantine"), (files.select("file").distinct(), "quarantined_runs")):
+        rows.withColumn("run", run).write.mode("append").partitionBy("run").parquet(f"{folder}/{name}")
+    return f"{folder}/quarantine"
+
+
+def current_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows of the latest run of each file: ``file, row_no, bad_columns, cells``."""
+    runs = spark.read.schema("file string, run string").parquet(f"{folder}/quarantined_runs")
+    latest = runs.groupBy("file").agg(F.max("run").alias("run"))
+    rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{folder}/quarantine")
+    return rows.join(latest, ["file", "run"], "left_semi").drop("run")
+
+
 def ingest_job(
     spark: SparkSession, grid: DataFrame, folder: str
 ) -> tuple[DataFrame, str, str]:
-    """Ingests a grid into ``<folder>/raw`` (replacing only the periods present) and writes the
-    quarantine to ``<folder>/quarantine`` and skipped names to ``<folder>/skipped_files``.
+    """Ingests a grid into ``<folder>/raw`` (replacing only the periods present), adds to the
+    quarantine in ``<folder>/quarantine`` and writes skipped names to ``<folder>/skipped_files``.
 
-    Returns (rows read back, raw path, quarantine path). A rerun gives the same raw zone.
+    Workbooks whose names give no period go to ``<folder>/raw_without_period``, one partition
+    each, so they never replace one another. Returns (rows read back, raw path, quarantine
+    path). A rerun gives the same raw zone.
     """
-    rows, quarantine = ingest_employment_sheets(grid)
+    typed = typed_employment_rows(employment_data_rows(grid))
+    # Staged once, because loading and quarantine both need the parsed rows.
+    staged = spark.read.parquet(write_parquet(typed, f"{folder}/typed-{uuid.uuid4().hex[:8]}"))
+    rows, quarantine = split_typed(staged)
     report_skipped(grid, folder)
-    raw_path = write_period_parquet(rows, f"{folder}/raw", "period")
-    q_path = write_parquet(quarantine, f"{folder}/quarantine")
-    return spark.read.parquet(raw_path).select(*INGEST_COLUMNS), raw_path, q_path
+    raw_path = write_period_parquet(rows.where("period is not null"), f"{folder}/raw", "period")
+    apart = write_period_parquet(
+        rows.where("period is null"), f"{folder}/raw_without_period", "file"
+    )
+    q_path = add_quarantine(quarantine, grid.filter(accepted_file("file")), folder)
+    loaded = [spark.read.schema(rows.schema).parquet(p).select(*INGEST_COLUMNS) for p in (raw_path, apart)]
+    return loaded[0].unionByName(loaded[1]), raw_path, q_path
 
 
 def ingest_employment_sheets_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -208,8 +233,9 @@ def backfill(
         .partitionBy("period", "file")
         .parquet(raw_path)
     )
-    write_parquet(quarantine, f"{folder}/quarantine")
-    written = spark.read.parquet(raw_path).join(todo, "file", "left_semi")
+    add_quarantine(quarantine, todo, folder)
+    # With nothing ever loaded there is no file to take the schema from.
+    written = spark.read.schema(rows.schema).parquet(raw_path).join(todo, "file", "left_semi")
     per_file = written.groupBy("file").agg(F.count(F.lit(1)).alias("rows_written"))
     prior = runs.groupBy("file").agg(F.max("attempt").alias("_last_attempt"))
     record = (
@@ -272,7 +298,7 @@ FROM p
 
 INGEST_EMPLOYMENT_SHEETS_SQL = f"""
 SELECT file, row_no, LAUS_code, state_fips, county_fips, county_state, year, labor_force, employed,
-       unemployed, unemployment_rate, fips, CASE WHEN period BETWEEN 1990 AND 2021 THEN period END AS period
+       unemployed, unemployment_rate, fips, period
 FROM ({TYPED_EMPLOYMENT_ROWS_SQL}) WHERE len(bad_columns) = 0
 """
 

@@ -25,12 +25,12 @@ def publish_employment_warehouse(
     lake_uri: str,
     external_table: str,
     stored_table: str,
-    files: int = 1,
+    files: int | None = None,
 ) -> DataFrame:
     """Processed rows to a stored table partitioned by year; returns the stored table read back.
 
     1. write the processed dataset to the lake's processed zone;
-    2. compact it into ``files`` files at a sibling location (row count preserved);
+    2. compact it into ``files`` files, or as many as its size asks for, at a sibling location (row count preserved);
     3. register ``external_table`` over the compacted files;
     4. replace ``stored_table`` from the external table, partitioned by year (NULL years form
        their own partition).

@@ -17,8 +17,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laborpanel.operators.loads import accepted_file
+from laborpanel.operators.lookup import bounded_broadcast
 from laborpanel.plans.enrich import enrich_employment
-from laborpanel.plans.ingest import INGEST_EMPLOYMENT_SHEETS_SQL, ingest_employment_sheets
+from laborpanel.plans.ingest import (
+    INGEST_EMPLOYMENT_SHEETS_SQL,
+    add_quarantine,
+    ingest_employment_sheets,
+)
 from laborpanel.schemas import PROCESSED_COLUMNS, RAW_COLUMNS, RAW_CORE_COLUMNS
 from laborpanel.sinks.catalog import replace_table_as_select
 from laborpanel.sinks.files import write_parquet, write_period_parquet
@@ -64,12 +70,12 @@ def refresh(
 ) -> DataFrame:
     """Runs the chain against the raw zone at ``raw_zone`` (partitioned by period).
 
-    Writes the quarantine to ``<folder>/quarantine``, replaces the landed periods in the raw zone,
+    Adds to the quarantine in ``<folder>/quarantine``, replaces the landed periods in the raw zone,
     writes ``<folder>/processed`` and replaces stored table ``table`` partitioned by year.
     Returns the stored table read back (processed columns and period).
     """
     new, quarantine = ingest_employment_sheets(grid)
-    write_parquet(quarantine, f"{folder}/quarantine")
+    add_quarantine(quarantine, grid.filter(accepted_file("file")), folder)
     loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
     write_period_parquet(as_raw_rows(new, loaded_at), raw_zone, "period")
     zone = spark.read.parquet(raw_zone)
@@ -96,6 +102,8 @@ def seed_raw_zone(raw: DataFrame, path: str) -> str:
 # ------------------------------------------------------------------------------ merge
 
 MERGE_KEY = ["LAUS_code", "year"]
+# File names are broadcast up to this many; more are joined by shuffling.
+MERGED_FILES_MAX_ROWS = 100_000
 MERGED_COLUMNS = [*RAW_CORE_COLUMNS, "period"]
 
 
@@ -103,14 +111,20 @@ def merge_revised(new_rows: DataFrame, raw: DataFrame, loaded_at: datetime | Non
     """Upsert by ``(LAUS_code, year)``: every new row, plus raw rows whose key is not new.
 
     ``new_rows`` are ingested rows (with ``file``); ``raw`` is in the raw-zone layout. Keys with a
-    NULL part never match, so such raw rows stay and such new rows are added. New rows keep their
-    workbook as ``source_file``, and raw rows loaded from the same workbooks are replaced too, so
-    merging the same workbooks again changes nothing (NULL-year rows are not added twice).
+    NULL part never match, so such new rows are added. New rows keep their workbook as
+    ``source_file``; raw rows without a full key that came from the same workbooks make way, so
+    merging a workbook again changes nothing. Areas that a re-issued workbook omits keep their row.
     """
     loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
     new = as_raw_rows(new_rows, loaded_at)
-    kept = raw.join(new.select(*MERGE_KEY), MERGE_KEY, "left_anti").join(
-        new.select("source_file").distinct(), "source_file", "left_anti"
+    merged_files = bounded_broadcast(
+        new.select("source_file").distinct().withColumn("merged", F.lit(True)), MERGED_FILES_MAX_ROWS
+    )
+    no_key = F.col("LAUS_code").isNull() | F.col("year").isNull()
+    kept = (
+        raw.join(new.select(*MERGE_KEY), MERGE_KEY, "left_anti")
+        .join(merged_files, "source_file", "left")
+        .where(~(no_key & F.col("merged").isNotNull()))
     )
     return new.select(*RAW_COLUMNS).unionByName(kept.select(*RAW_COLUMNS))
 

@@ -15,10 +15,19 @@ from laborpanel.sources.csv import CSV_OPTIONS
 ZONES = ("raw", "processed")
 
 
+def gathered(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out so that few tasks hold each value of ``columns``, large values in several.
+
+    Without it every task writes a file for every value it meets.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Replaces the whole Parquet dataset at ``path`` (Snappy compressed)."""
     w = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
+        w = gathered(df, *partition_by).write.mode("overwrite").option("compression", "snappy")
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
@@ -31,7 +40,8 @@ def write_period_parquet(df: DataFrame, path: str, period_col: str = "period") -
     as the number 1.
     """
     (
-        df.write.mode("overwrite")
+        gathered(df, period_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(period_col)
         .parquet(path)
@@ -53,7 +63,7 @@ def write_csv_by_value(df: DataFrame, path: str, key_col: str = "year") -> str:
     """
     part = f"{key_col}_value"
     (
-        df.withColumn(part, F.col(key_col))
+        gathered(df.withColumn(part, F.col(key_col)), part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
@@ -63,16 +73,20 @@ def write_csv_by_value(df: DataFrame, path: str, key_col: str = "year") -> str:
     return path
 
 
-def compact_parquet(spark: SparkSession, src: str, dst: str, files: int = 1) -> str:
+def compact_parquet(spark: SparkSession, src: str, dst: str, files: int | None = None) -> str:
     """Rewrites the dataset at ``src`` into ``files`` Parquet files at a different path ``dst``.
 
+    Without ``files`` their number follows from the data: each holds about one advisory partition.
+
     Rows are redistributed evenly (round robin), so every output file holds about the same
     number of rows; the source files are left intact. Joining Parquet files byte by byte is not
     a merge (readers see only the last footer's rows), so the data is rewritten.
     """
     if src.rstrip("/") == dst.rstrip("/"):
         raise ValueError("compaction must write to a different path than it reads")
-    spark.read.parquet(src).repartition(files).write.mode("overwrite").parquet(dst)
+    rows = spark.read.parquet(src)
+    rows = rows.hint("rebalance") if files is None else rows.repartition(files)
+    rows.write.mode("overwrite").parquet(dst)
     return dst
 
 

@@ -82,7 +82,7 @@ def test_period_from_file_reads_two_digit_years_in_the_series_window(spark):
         "~$laucnty15_00950.xlsx",
         "co-est_00000.xlsx",
     ]
-    assert _one_col(spark, files, period_from_file) == [1990, 1999, 2000, 2021, None, 2015, None]
+    assert _one_col(spark, files, period_from_file) == [1990, 1999, 2000, 2021, 2022, 2015, None]
 
 
 def test_format_period(spark):

@@ -28,6 +28,7 @@ from laborpanel.operators.loads import WORKBOOK_SUFFIX, accepted_file
 from laborpanel.schemas import INGEST_COLUMNS, LOAD_RUNS_SCHEMA
 from laborpanel.sinks.files import write_parquet, write_period_parquet
 from laborpanel.sources.tables import read_table
+from laborpanel.sources.workbooks import decode_workbooks, read_workbook_files
 from laborpanel.storage import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -182,6 +183,22 @@ def ingest_job(
     return loaded[0].unionByName(loaded[1]), raw_path, q_path
 
 
+def ingest_workbook_folder(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Loads all workbooks of a landing folder into the raw zone under ``folder``; returns its rows.
+
+    Each workbook is decoded once. Files of other formats are listed in ``<folder>/skipped_files``
+    and workbooks that can't be decoded in ``<folder>/undecodable_files``; neither stops the rest.
+    """
+    staged = f"{folder}/decoded-{uuid.uuid4().hex[:8]}"
+    grid, errors = decode_workbooks(spark, landing, staged, glob=f"*{WORKBOOK_SUFFIX}")
+    write_parquet(errors, f"{folder}/undecodable_files")
+    log.warning("workbooks that could not be decoded are listed in %s/undecodable_files", folder)
+    rows, _, _ = ingest_job(spark, grid, folder)
+    listed = read_workbook_files(spark, landing).select(F.element_at(F.split("path", "/"), -1).alias("file"))
+    report_skipped(listed, folder)
+    return rows
+
+
 def ingest_employment_sheets_job(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest every landed workbook grid of ``tables`` into a fresh raw zone; returns its rows."""
     grid = read_table(spark, tables, "sheet_rows")

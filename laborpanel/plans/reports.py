@@ -12,10 +12,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborpanel.operators import grid, loads, quality, quantiles, rollups, serving, series
+from laborpanel.operators import (
+    grid,
+    history,
+    loads,
+    quality,
+    quantiles,
+    rollups,
+    serving,
+    series,
+    similar,
+)
 from laborpanel.operators.current import current_rows
 from laborpanel.plans.enrich import enrich_employment
 from laborpanel.sinks.files import write_parquet
+from laborpanel.sources.manifest import period_manifest, period_status
 from laborpanel.sources.tables import read_table
 from laborpanel.storage import new_run_folder
 
@@ -253,3 +264,30 @@ def county_history_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def preview_rows_job(spark: SparkSession, tables: str) -> DataFrame:
     return serving.preview_rows(_processed(spark, tables), 20)
+
+
+# --- history
+
+
+def published_figure_history_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the table of all versions of all figures and reads it back."""
+    versions = history.published_figure_history(_raw(spark, tables))
+    return spark.read.parquet(write_parquet(versions, new_run_folder(spark, "figure-history")))
+
+
+def area_directory_job(spark: SparkSession, tables: str) -> DataFrame:
+    return history.area_directory(_raw(spark, tables), _states(spark, tables))
+
+
+def state_year_totals_by_period_job(spark: SparkSession, tables: str) -> DataFrame:
+    return history.state_year_totals_by_period(_raw(spark, tables), _states(spark, tables))
+
+
+def similar_counties_job(spark: SparkSession, tables: str) -> DataFrame:
+    return similar.similar_counties(_raw(spark, tables))
+
+
+def period_manifest_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every expected year with its file names and whether it is loaded, landed or absent."""
+    landing = read_table(spark, tables, "landing_log")
+    return period_status(period_manifest(spark), landing, read_table(spark, tables, "load_runs"))

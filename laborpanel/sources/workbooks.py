@@ -10,9 +10,9 @@ The first sheet is found through the package relationships. Cells may hold share
 used). The sheet XML is streamed, one row element at a time, so memory does not grow with the
 sheet. Rows run from the first to the last row holding a non-empty cell, interior empty rows
 included; ``row_no`` is the sheet row number minus one, so the first sheet row is ``row_no`` 0.
-Every row is padded with NULL cells to the widest row of its sheet (or the sheet's declared
-dimension, if wider); a first pass over the sheet finds the width, so rows are padded as they are
-emitted and a damaged workbook fails before it contributes any row.
+Every row is padded with NULL cells to the widest row of its sheet; a first pass over the sheet
+finds the width, so rows are padded as they are emitted and a damaged workbook fails before it
+contributes any row.
 
 A workbook that cannot be decoded is reported by name in a separate frame instead of failing
 the job.
@@ -122,7 +122,6 @@ def shared_strings(zf: zipfile.ZipFile, part: str | None) -> list[str]:
 
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-_RANGE_END = re.compile(r"([A-Z]+)[0-9]+$")
 
 
 def column_index(letters: str) -> int:
@@ -195,23 +194,11 @@ def sheet_rows(stream, strings: list[str]) -> Iterator[tuple[int, list[str | Non
         yield row_idx - 1, [values.get(i) for i in range(width)]
 
 
-def declared_width(zf: zipfile.ZipFile, sheet: str) -> int:
-    """Width of the sheet's declared dimension (``<dimension ref="A1:J99">``), 0 if absent."""
-    for _, el in iterparse(zf.open(sheet), events=("start",)):
-        if el.tag == _M + "dimension":
-            m = _RANGE_END.search(el.get("ref", ""))
-            return column_index(m.group(1)) + 1 if m else 0
-        if el.tag == _M + "sheetData":
-            return 0
-    return 0
-
-
 def decode_workbook(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """Rows of the first sheet of a workbook given as bytes, padded to the sheet's width.
 
     Two streaming passes over the sheet: the first finds the widest row (and surfaces any damage
-    before a row is returned), the second yields the rows padded with NULL cells to that width or
-    the declared dimension, whichever is wider.
+    before a row is returned), the second yields the rows padded with NULL cells to that width.
     """
     try:
         zf = zipfile.ZipFile(io.BytesIO(data))
@@ -219,9 +206,7 @@ def decode_workbook(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
         raise WorkbookError(f"not a zip package: {ex}") from ex
     sheet, strings_part = locate_parts(zf)
     strings = shared_strings(zf, strings_part)
-    width = declared_width(zf, sheet)
-    for _, cells in sheet_rows(zf.open(sheet), strings):
-        width = max(width, len(cells))
+    width = max((len(cells) for _, cells in sheet_rows(zf.open(sheet), strings)), default=0)
     for row_no, cells in sheet_rows(zf.open(sheet), strings):
         yield row_no, cells + [None] * (width - len(cells))
 
@@ -286,15 +271,17 @@ def read_workbook_files(spark: SparkSession, path: str, glob: str | None = None)
 
 
 def decode_workbooks(
-    spark: SparkSession, path: str, glob: str | None = None
+    spark: SparkSession, path: str, out: str, glob: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Decodes every workbook under ``path`` into a grid; returns (grid, errors).
+    """Decodes every workbook under ``path`` once, into Parquet at ``out``; returns (grid, errors).
 
     ``grid``: ``file`` (base name), ``row_no``, ``cells``. ``errors``: ``file``, ``error`` for
-    workbooks that could not be read.
+    workbooks that could not be read. ``glob`` limits the file names, upper and lower case apart.
     """
     _ship_by_value()
     decoded = read_workbook_files(spark, path, glob).mapInArrow(_decode_batches, DECODED_DDL)
-    grid = decoded.filter(F.col("error").isNull()).select("file", "row_no", "cells")
-    errors = decoded.filter(F.col("error").isNotNull()).select("file", "error")
+    decoded.write.mode("overwrite").parquet(out)
+    stored = spark.read.schema(DECODED_DDL).parquet(out)
+    grid = stored.filter(F.col("error").isNull()).select("file", "row_no", "cells")
+    errors = stored.filter(F.col("error").isNotNull()).select("file", "error")
     return grid, errors

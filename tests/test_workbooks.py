@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zipfile
 
+from laborpanel.plans.ingest import ingest_workbook_folder
 from laborpanel.sources.workbooks import column_index, decode_workbooks, number_text
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -75,17 +76,17 @@ def test_decodes_all_cell_kinds(spark, scratch):
         '<row r="6"><c r="A6" t="s"><v>2</v></c><c r="B6" t="s"><v>3</v></c></row>'
         '<row r="8"/>'
     )
-    _package(os.path.join(folder, "typed.xlsx"), _sheet(rows, "A1:F8"), shared)
+    _package(os.path.join(folder, "typed.xlsx"), _sheet(rows, "A1:XFD9"), shared)
     with open(os.path.join(folder, "broken.xlsx"), "wb") as f:
         f.write(b"this is not a zip package")  # made up: a corrupt upload
-    grid, errors = decode_workbooks(spark, scratch)
+    grid, errors = decode_workbooks(spark, scratch, f"{scratch}-decoded")
     got = {r["row_no"]: r["cells"] for r in grid.filter("file = 'typed.xlsx'").collect()}
     assert sorted(got) == [1, 2, 3, 4, 5]  # first to last non-empty row, interior gap kept
-    assert got[1] == ["Area", None, "Rich text  ", None, None, None]
-    assert got[2] == ["2015", "4.3", "TRUE", "#N/A", None, None]
-    assert got[3] == [None] * 6
-    assert got[4] == ["Areax", "2", None, None, "inline", None]
-    assert got[5] == ["Ærøby", "  padded  ", None, None, None, None]
+    assert got[1] == ["Area", None, "Rich text  ", None, None]
+    assert got[2] == ["2015", "4.3", "TRUE", "#N/A", None]
+    assert got[3] == [None] * 5
+    assert got[4] == ["Areax", "2", None, None, "inline"]
+    assert got[5] == ["Ærøby", "  padded  ", None, None, None]
     assert [r["file"] for r in errors.collect()] == ["broken.xlsx"]
     assert grid.filter("file = 'broken.xlsx'").count() == 0
 
@@ -98,18 +99,38 @@ def test_width_is_the_widest_row_without_dimension(spark, scratch):
         '<row><c t="inlineStr"><is><t>b</t></is></c><c/><c t="inlineStr"><is><t>c</t></is></c></row>'
     )
     _package(os.path.join(folder, "plain.xlsx"), _sheet(rows), None)
-    grid, _ = decode_workbooks(spark, scratch)
+    grid, _ = decode_workbooks(spark, scratch, f"{scratch}-decoded")
     assert [(r["row_no"], r["cells"]) for r in grid.orderBy("row_no").collect()] == [
         (0, ["a", None, None]),
         (1, ["b", None, "c"]),
     ]
 
 
-def test_decode_runs_once_without_a_shuffle(spark, scratch):
+def test_workbooks_are_decoded_once(spark, scratch):
     folder = scratch.replace("file:", "")
     os.makedirs(folder)
     _package(os.path.join(folder, "one.xlsx"), _sheet('<row r="1"><c r="A1"><v>1</v></c></row>'), None)
-    grid, _ = decode_workbooks(spark, scratch)
-    plan = grid._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("MapInArrow") == 1
-    assert "Exchange" not in plan
+    grid, errors = decode_workbooks(spark, scratch, f"{scratch}-decoded")
+    for frame in (grid, errors):  # both read the stored result
+        assert "MapInArrow" not in frame._jdf.queryExecution().executedPlan().toString()
+    assert grid.count() == 1
+
+
+def test_folder_with_other_files_is_loaded(spark, scratch):
+    """Made-up folder: one good workbook, a damaged one and a file of another format."""
+    folder = scratch.replace("file:", "")
+    os.makedirs(folder)
+    cells = ["CN1", "01", "001", "Ash, AL", "2012", None, "10", "8", "2", "20.0"]
+    row = "".join("<c/>" if c is None else f'<c t="inlineStr"><is><t>{c}</t></is></c>' for c in cells)
+    filler = '<row><c t="inlineStr"><is><t>note</t></is></c></row>'
+    sheet = _sheet(filler * 6 + f"<row>{row}</row>" + filler * 3)
+    _package(os.path.join(folder, "laucnty12.xlsx"), sheet, None)
+    for name in ("laucnty13.xlsx", "laucnty14.XLSX"):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(b"not a workbook")
+    out = f"{scratch}-zone"
+    for _ in range(2):
+        rows = ingest_workbook_folder(spark, scratch, out).collect()
+        assert [(r.file, r.row_no, r.labor_force, r.period) for r in rows] == [("laucnty12.xlsx", 6, 10, 2012)]
+    assert [r.file for r in spark.read.parquet(f"{out}/undecodable_files").collect()] == ["laucnty13.xlsx"]
+    assert [r.file for r in spark.read.parquet(f"{out}/skipped_files").collect()] == ["laucnty14.XLSX"]

@@ -27,17 +27,21 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
     padded = np.zeros(blocks * BLOCK, dtype=np.uint64)
     padded[:size] = values
-    width = _bit_lengths(padded).reshape(blocks, BLOCK)
-    place = np.arange(BLOCK, dtype=np.int16)
+    # Beyond the end of a block, integers count as too wide for any word.
+    width = np.full((blocks, BLOCK + COUNTS.max()), 127, dtype=np.int8)
+    width[:, :BLOCK] = _bit_lengths(padded).reshape(blocks, BLOCK)
+    if size % BLOCK:
+        width[-1, size % BLOCK :] = 127
     selector = np.full((blocks, BLOCK), ESCAPE, dtype=np.int8)
+    widest, reach = width[:, :BLOCK].copy(), 1  # of the next ``reach`` integers
     for s in range(len(COUNTS) - 1, 0, -1):
-        too_wide = np.where(width > WIDTHS[s], place, np.int16(BLOCK))
-        if s > 1 and (width > WIDTHS[s]).all():
-            break
-        reach = np.minimum.accumulate(too_wide[:, ::-1], axis=1)[:, ::-1] - place
-        if size % BLOCK:
-            reach[-1] = np.minimum(reach[-1], size % BLOCK - place)
-        selector[reach >= COUNTS[s]] = s
+        for k in range(reach, COUNTS[s]):
+            np.maximum(widest, width[:, k : k + BLOCK], out=widest)
+        reach = COUNTS[s]
+        fits = widest <= WIDTHS[s]
+        if s < len(COUNTS) - 1 and not fits.any():
+            break  # longer runs of narrower integers would hold such a run
+        selector[fits] = s
     starts = np.zeros((blocks, BLOCK), dtype=bool)
     row, at = np.arange(blocks), np.zeros(blocks, dtype=np.int64)
     length = np.full(blocks, BLOCK)
@@ -86,8 +90,11 @@ def decode_block(words: np.ndarray, offsets: np.ndarray, escaped: np.ndarray, bl
 
 
 def _bit_lengths(values: np.ndarray) -> np.ndarray:
-    low = np.frexp((values & np.uint64(0xFFFFFFFF)).astype(np.float64))[1]
+    low = _exponents(values & np.uint64(0xFFFFFFFF))
     high = values >> np.uint64(32)
-    if not high.any():
-        return low.astype(np.int16)
-    return np.where(high > 0, np.frexp(high.astype(np.float64))[1] + 32, low).astype(np.int16)
+    return np.where(high > 0, _exponents(high) + 32, low) if high.any() else low
+
+
+def _exponents(values: np.ndarray) -> np.ndarray:
+    """Bit lengths of integers below 2**53, read from the exponents of their floating-point form."""
+    return np.maximum((values.astype(np.float64).view(np.int64) >> 52) - 1022, 0)

@@ -6,8 +6,11 @@ about two blocks of counties and returns only the nearest few of each.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +60,8 @@ def similar_counties(raw: DataFrame, neighbours: int = 5, min_years: int = 10) -
     with fewer than ``min_years`` such years don't count. A county's code is read from its towns'
     area codes, because the code column may be missing or lack a leading zero.
     """
+    # The comparison travels with its task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     coded = raw.withColumn("fips", F.substring("LAUS_code", 3, 5))
     rates = county_year_totals(coded).where("unemployment_rate is not null")
     counties = rates.groupBy("fips").agg(

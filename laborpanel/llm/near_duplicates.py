@@ -8,8 +8,10 @@
    overlaps finds the links.
 
 Large clusters are split into blocks. A hub, a bounded number of members, goes to every block and
-is compared with all others. Members that are then neither in the hub nor linked to the cluster's
-main component form the next hub, so no pair is left out and no task holds a whole cluster.
+is compared with all others. One member of the largest component then stands for the cluster's main
+component. Members that are neither in a hub nor linked to it form the next hubs, twice as many each
+time, until none is left. So only members of the main component may stay uncompared with each
+other, and no task holds a whole cluster.
 """
 
 from __future__ import annotations
@@ -154,42 +156,55 @@ def _exact_links(members: DataFrame, percent: int) -> DataFrame:
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = members.join(blocks, "cluster")
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    waiting = placed.select("cluster", "doc_id", "blocks")
-    found = None
+    waiting = placed.select("cluster", "doc_id", "blocks").distinct()
+    found = main = None
+    hubs = 1
     while True:
         by_id = Window.partitionBy("cluster").orderBy("doc_id")
         hub = waiting.where("blocks > 1").withColumn("nth", F.row_number().over(by_id))
-        hub = stored(hub.where(F.col("nth") <= BLOCK).select("cluster", "doc_id"), "hub")
-        everywhere = placed.join(hub, ["cluster", "doc_id"], "left_semi").withColumn(
+        hub = stored(
+            hub.where(F.col("nth") <= BLOCK * hubs)
+            .select("cluster", "doc_id", F.floor((F.col("nth") - 1) / BLOCK).alias("hub")),
+            "hub",
+        )
+        everywhere = placed.join(hub, ["cluster", "doc_id"]).withColumn(
             "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
         )
-        dealt = placed.where("blocks > 1" if found is not None else "true").withColumn("block", own)
+        met = hub.select("cluster", "hub").distinct()
+        dealt = placed.join(met, "cluster", "left" if found is None else "inner").withColumn("block", own)
         links = (
             dealt.unionByName(everywhere)
-            .groupBy("cluster", "block")
+            .groupBy("cluster", "block", "hub")
             .applyInPandas(lambda rows: compare(rows), "a long, b long")
         )
         links = stored(links if found is None else links.union(found), "exact-links")
         if hub.isEmpty():
             return links
         found = links
+        components = connected_components(found)
         named = (
             waiting.join(hub, ["cluster", "doc_id"], "left_anti")
             .where("blocks > 1")
-            .join(connected_components(found).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id"))
         )
-        main = (
-            named.groupBy("cluster", "component").count().groupBy("cluster")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-        )
+        if main is None:
+            # Only members linked to this one may stay uncompared with each other, so it never changes.
+            main = stored(
+                named.groupBy("cluster", "component").count().groupBy("cluster")
+                .agg(F.max_by("component", F.struct("count", "component")).alias("main")),
+                "main-members",
+            )
+        now = main.join(components.withColumnRenamed("node", "main"), "main", "left").select(
+            "cluster", F.coalesce("component", "main").alias("now")
+        )
         waiting = stored(
-            named.join(main, "cluster").where("component <> main")
-            .select("cluster", "doc_id", "blocks"),
+            named.join(now, "cluster").where("component <> now").select("cluster", "doc_id", "blocks"),
             "unsettled",
-        )
+        )
         if waiting.isEmpty():
             return found
+        hubs *= 2
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -7,10 +7,13 @@ within its class follows from counts over the whole corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 WINDOW, CONTEXT = 32, 8  # ids in a window; those a later window repeats before it scores
 CLASSES, DIM, HIDDEN = 256, 32, 64
+WINDOWS_AT_ONCE = 64  # in a training step
 
 
 class AttentionModel:
@@ -81,25 +84,47 @@ class AttentionModel:
             g[name] = flat(s["h"]).T @ flat(d)
         g["place"] = dh.sum(axis=0)
         g["embed"] = np.zeros_like(w["embed"])
-        np.add.at(g["embed"], s["x"].ravel(), flat(dh))
+        order = np.argsort(s["x"], axis=None, kind="stable")
+        used, starts = np.unique(s["x"].ravel()[order], return_index=True)
+        g["embed"][used] = np.add.reduceat(flat(dh)[order], starts)
         return g
 
-    def train(self, documents: list[np.ndarray], steps: int, windows: int = 64, rate: float = 0.01):
-        """Adam on random windows of ``documents``, arrays of ids without their end."""
-        joined = np.concatenate([np.append(self.end_id, d) for d in documents] + [[self.end_id]])
-        stream = self.of[np.tile(joined, -(-2 * WINDOW // len(joined)))]
+    def train(self, pieces: Iterable[list[np.ndarray]], rate: float, passes: int = 1) -> int:
+        """Adam over every window of ``pieces``, lists of documents as ids without their end.
+
+        Each piece is passed over ``passes`` times. Returns the number of distinct windows.
+        """
         draw = np.random.default_rng(11)
         first = {n: np.zeros_like(w) for n, w in self.weights.items()}
         second = {n: np.zeros_like(w) for n, w in self.weights.items()}
-        for step in range(1, steps + 1):
-            at = draw.integers(0, len(stream) - WINDOW, windows)[:, None] + np.arange(WINDOW)
-            z, state = self._forward(stream[at])
-            now = rate * min(1, 2 * (1 - step / (steps + 1)))
-            for n, g in self._gradients(z, state, stream[at + 1]).items():
-                first[n] = 0.9 * first[n] + 0.1 * g
-                second[n] = 0.98 * second[n] + 0.02 * g * g
-                change = first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.98**step)) + 1e-8)
-                self.weights[n] -= (now * change).astype(np.float32)
+        step = seen = 0
+        for documents in pieces:
+            joined = np.concatenate([self.of[np.append(self.end_id, d)] for d in documents] + [self.of[[self.end_id]]])
+            stream = np.tile(joined, -(-2 * WINDOW // len(joined)))
+            begin = np.minimum(np.arange(0, len(joined) - 1, WINDOW), len(stream) - 1 - WINDOW)
+            seen += len(begin)
+            for _ in range(passes):
+                order = draw.permutation(begin)
+                for a in range(0, len(order), WINDOWS_AT_ONCE):
+                    at = order[a : a + WINDOWS_AT_ONCE, None] + np.arange(WINDOW)
+                    z, state = self._forward(stream[at])
+                    step += 1
+                    for n, g in self._gradients(z, state, stream[at + 1]).items():
+                        first[n] = 0.9 * first[n] + 0.1 * g
+                        second[n] = 0.98 * second[n] + 0.02 * g * g
+                        change = first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.98**step)) + 1e-8)
+                        self.weights[n] -= (rate * change).astype(np.float32)
+        return seen
+
+    def flat_weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_weights(self, flat: np.ndarray) -> None:
+        """Take over weights as ``flat_weights`` gives them."""
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        parts = np.split(flat.astype(np.float32), ends[:-1])
+        self.weights = {n: part.reshape(w.shape) for (n, w), part in zip(self.weights.items(), parts)}
 
     def score(self, documents: list[np.ndarray], windows: int = 512) -> np.ndarray:
         """Natural log probability of every id of the documents, an end after each.

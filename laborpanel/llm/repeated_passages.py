@@ -1,10 +1,9 @@
 """Removing passages that occurred earlier in the collection.
 
-Seed and extend: winnowing picks anchors, short runs of words, such that two equal passages of the
-required length always hold the same anchor at the same place. Anchors that occur twice are the
-seeds. Each seed is extended to both sides to every window that it stands for, and equal windows
-are matched across all documents; adjacent matched windows join into maximal repeats. Passages
-without a repeated anchor are never compared.
+Windows of the required length are grouped by hash across all documents; adjacent repeated windows
+join into maximal repeats. Anchors filter the windows first: winnowing picks short runs of words such
+that two equal windows always hold the same anchor at the same place, so a window whose anchor occurs
+once can't repeat and is not sent.
 
 Matching works without pairs. A task settles repeats among its own documents and sends on one row
 for each distinct anchor or window, so a passage that a third of all documents share costs one row

@@ -38,6 +38,14 @@ def word_bounds(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
 
 
+def hash_spans(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end; ``ends`` may hold several rows of ends."""
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    values = np.frombuffer(raw, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
+    np.cumsum(values * _powers(_BASE, len(raw)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(raw) + 1)[starts])
+
+
 def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, first)``: the words of all texts in turn, and where each text's words begin.
 
@@ -45,12 +53,8 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """
     raw = b"\n".join(texts)
     starts, ends = word_bounds(raw)
-    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    values = np.frombuffer(raw, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
-    np.cumsum(values * _powers(_BASE, len(raw)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(raw) + 1)[starts])
     text_starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return hashes, np.searchsorted(starts, text_starts)
+    return hash_spans(raw, starts, ends), np.searchsorted(starts, text_starts)
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:

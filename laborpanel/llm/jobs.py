@@ -14,9 +14,11 @@ from laborpanel.llm.near_duplicates import near_duplicate_components
 from laborpanel.llm.quality_rules import apply_quality_rules
 from laborpanel.llm.repeated_passages import remove_repeated_passages
 from laborpanel.llm.sequence_packing import pack_documents
+from laborpanel.llm.source_divergence import audit_sources
 from laborpanel.llm.source_mixing import mix_sources
 from laborpanel.llm.span_fingerprints import fingerprint_edits
 from laborpanel.llm.token_files import read_token_documents, write_token_files
+from laborpanel.llm.toxic_passages import score_toxicity, train_toxicity_model
 from laborpanel.sources.tables import read_table
 from laborpanel.storage import new_run_folder
 
@@ -24,6 +26,7 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 REPEATED_WORDS = 20
 LONGEST_DOCUMENT = 2048
+TOXIC_FROM = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -95,3 +98,19 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     model = train_language_model(documents.where(~held_out))
     named = identify_languages(documents.select("doc_id", "text"), model)
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labels of two thirds of them."""
+    documents = read_table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scored = score_toxicity(documents, train_toxicity_model(documents, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def source_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each off."""
+    return audit_sources(read_table(spark, folder, "documents"))

@@ -92,30 +92,52 @@ def replace_sentinel(
     return grid.withColumn("cells", replace_in_cells("cells", sentinel, value))
 
 
+def header_names(header) -> Column:
+    """Column names from a header row's cells.
+
+    A blank cell at position ``i`` is named ``Unnamed: i``. A name's second occurrence gets the ending
+    ``.1``, its third ``.2`` and so on, so that no column hides another.
+    """
+    named = F.transform(
+        as_col(header),
+        lambda h, i: F.when(F.trim(F.coalesce(h, F.lit(""))) == "", F.concat(F.lit("Unnamed: "), i)).otherwise(h),
+    )
+
+    def numbered(names: Column) -> Column:
+        def name(h: Column, i: Column) -> Column:
+            earlier = F.size(F.filter(F.slice(names, 1, i), lambda x: x == h))
+            return F.when(earlier > 0, F.concat_ws(".", h, earlier)).otherwise(h)
+
+        return F.transform(names, name)
+
+    return F.get(F.transform(F.array(named), numbered), F.lit(0))
+
+
 def promote_header(grid: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Turns the grid into a table whose columns are named by the header row.
+    """Turns the grid into a table whose columns are named by each workbook's own header row.
+
+    Cells are found by name, so workbooks with their columns in another order, or with further
+    columns, line up. A column that a workbook lacks is NULL in its rows, and so is every column of
+    a workbook without a header. ``file`` and ``row_no`` are kept in front.
 
-    A blank header cell at position ``i`` is named ``Unnamed: i``. Without ``names`` the header of
-    the first file (by name) is read with a one-row job; all files are expected to share it
-    (see ``header_conformance``). ``file`` and ``row_no`` are kept in front.
+    Without ``names``, the columns are all names found in any header, leftmost first; one row per
+    distinct name is read for that.
     """
+    headers = grid.filter(F.col("row_no") == 0).select("file", header_names("cells").alias("_names"))
     if names is None:
-        first = (
-            grid.filter(F.col("row_no") == 0)
-            .orderBy("file")
-            .select("cells")
-            .limit(1)
+        found = (
+            headers.select(F.posexplode("_names").alias("place", "name"))
+            .groupBy("name")
+            .agg(F.min("place").alias("place"))
+            .orderBy("place", "name")
             .collect()
         )
-        if not first:
+        if not found:
             raise ValueError("no header row in the grid")
-        header = first[0]["cells"]
-        names = [
-            h if h is not None and str(h).strip() != "" else f"Unnamed: {i}"
-            for i, h in enumerate(header)
-        ]
-    cols = [F.get(F.col("cells"), i).alias(n) for i, n in enumerate(names)]
-    return grid.filter(F.col("row_no") > 0).select("file", "row_no", *cols)
+        names = [row["name"] for row in found]
+    cells = [F.get("cells", F.array_position("_names", F.lit(n)).cast("int") - 1).alias(n) for n in names]
+    rows = grid.filter(F.col("row_no") > 0).join(headers.dropDuplicates(["file"]), "file", "left")
+    return rows.select("file", "row_no", *cells)
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -220,6 +242,18 @@ FROM sheet_rows s JOIN f USING (file)
 WHERE s.row_no > 5 AND s.row_no <= f.m - 3
 """
 
+_HEADER = [
+    "Area Code", "State Code", "County Code", "Area Title", "Period Year", "Unnamed: 5",
+    "Civilian Labor Force", "Employed Persons", "Unemployed Persons", "Rate (%)",
+]
+NAMED_SHEET_ROWS_SQL = f"""{_LAST_ROW},
+h AS (SELECT file, list_transform(cells, lambda x, i: coalesce(nullif(trim(x), ''), 'Unnamed: ' || (i - 1))) AS names
+      FROM sheet_rows WHERE row_no = 0)
+SELECT s.file, s.row_no, {", ".join(f"""s.cells[list_position(h.names, '{n}')] AS "{n}" """ for n in _HEADER)}
+FROM sheet_rows s JOIN f USING (file) LEFT JOIN h USING (file)
+WHERE s.row_no > 5 AND s.row_no <= f.m - 3
+"""
+
 SHEET_FILE_PROFILE_SQL = f"""{_LAST_ROW},
 d AS (SELECT s.file, s.row_no, s.cells FROM sheet_rows s JOIN f USING (file)
       WHERE s.row_no > 5 AND s.row_no <= f.m - 3),

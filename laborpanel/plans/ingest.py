@@ -124,6 +124,12 @@ def split_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
+def staged_employment_rows(spark: SparkSession, grid: DataFrame, folder: str) -> DataFrame:
+    """Typed data rows of ``grid``, written once, because loading and quarantine both need them."""
+    typed = typed_employment_rows(employment_data_rows(grid))
+    return spark.read.parquet(write_parquet(typed, f"{folder}/typed-{uuid.uuid4().hex[:8]}"))
+
+
 def skipped_files(grid: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
     """Files of the grid that are not workbooks by their suffix."""
     return grid.select("file").distinct().filter(~accepted_file("file", suffix))
@@ -169,10 +175,7 @@ def ingest_job(
     each, so they never replace one another. Returns (rows read back, raw path, quarantine
     path). A rerun gives the same raw zone.
     """
-    typed = typed_employment_rows(employment_data_rows(grid))
-    # Staged once, because loading and quarantine both need the parsed rows.
-    staged = spark.read.parquet(write_parquet(typed, f"{folder}/typed-{uuid.uuid4().hex[:8]}"))
-    rows, quarantine = split_typed(staged)
+    rows, quarantine = split_typed(staged_employment_rows(spark, grid, folder))
     report_skipped(grid, folder)
     raw_path = write_period_parquet(rows.where("period is not null"), f"{folder}/raw", "period")
     apart = write_period_parquet(

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType, TimestampType
 
 from laborpanel.operators.loads import accepted_file
 from laborpanel.operators.lookup import bounded_broadcast
@@ -24,21 +26,26 @@ from laborpanel.plans.ingest import (
     INGEST_EMPLOYMENT_SHEETS_SQL,
     add_quarantine,
     ingest_employment_sheets,
+    split_typed,
+    staged_employment_rows,
 )
-from laborpanel.schemas import PROCESSED_COLUMNS, RAW_COLUMNS, RAW_CORE_COLUMNS
+from laborpanel.schemas import PROCESSED_COLUMNS, RAW_COLUMNS, RAW_CORE_COLUMNS, RAW_SCHEMA
 from laborpanel.sinks.catalog import replace_table_as_select
 from laborpanel.sinks.files import write_parquet, write_period_parquet
 from laborpanel.sources.tables import read_table
 from laborpanel.storage import new_run_folder
 
 
-def as_raw_rows(ingested: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Ingested rows in the raw-zone layout: the workbook becomes ``source_file``."""
+def as_raw_rows(ingested: DataFrame, loaded_at: datetime, clock: DataType = TimestampType()) -> DataFrame:
+    """Ingested rows in the raw-zone layout: the workbook becomes ``source_file``.
+
+    ``clock`` is the type of ``loaded_at`` in the zone, with or without a time zone.
+    """
     return ingested.select(
         *RAW_CORE_COLUMNS,
         "period",
         F.col("file").alias("source_file"),
-        F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
+        F.lit(loaded_at).cast(clock).alias("loaded_at"),
     )
 
 
@@ -60,6 +67,33 @@ def refreshed_processed(grid: DataFrame, raw: DataFrame, states: DataFrame) -> D
     return enrich_employment(zone, states, extra=("period",))
 
 
+def zone_schema(spark: SparkSession, raw_zone: str) -> StructType:
+    """The raw zone's own schema, or the library's for a zone without files."""
+    try:
+        return spark.read.parquet(raw_zone).select(*RAW_COLUMNS).schema
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return RAW_SCHEMA
+
+
+def load_raw_rows(new: DataFrame, raw_zone: str) -> DataFrame:
+    """Adds ingested rows to the raw zone and returns the whole zone.
+
+    Rows replace those of the same period. Workbooks whose names give no period are kept beside
+    the zone, in ``<raw_zone>_without_period``, one partition each: they replace only an earlier
+    load of the same workbook.
+    """
+    spark = new.sparkSession
+    schema, apart = zone_schema(spark, raw_zone), f"{raw_zone}_without_period"
+    loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = as_raw_rows(new, loaded_at, schema["loaded_at"].dataType)
+    write_period_parquet(rows.where("period is not null"), raw_zone, "period")
+    write_period_parquet(rows.where("period is null"), apart, "source_file")
+    zones = [spark.read.schema(schema).parquet(path).select(*RAW_COLUMNS) for path in (raw_zone, apart)]
+    return zones[0].unionByName(zones[1])
+
+
 def refresh(
     spark: SparkSession,
     grid: DataFrame,
@@ -70,15 +104,13 @@ def refresh(
 ) -> DataFrame:
     """Runs the chain against the raw zone at ``raw_zone`` (partitioned by period).
 
-    Adds to the quarantine in ``<folder>/quarantine``, replaces the landed periods in the raw zone,
-    writes ``<folder>/processed`` and replaces stored table ``table`` partitioned by year.
-    Returns the stored table read back (processed columns and period).
+    Adds to the quarantine in ``<folder>/quarantine``, replaces the landed periods in the raw zone
+    (see ``load_raw_rows``), writes ``<folder>/processed`` and replaces stored table ``table``
+    partitioned by year. Returns the stored table read back (processed columns and period).
     """
-    new, quarantine = ingest_employment_sheets(grid)
+    new, quarantine = split_typed(staged_employment_rows(spark, grid, folder))
     add_quarantine(quarantine, grid.filter(accepted_file("file")), folder)
-    loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    write_period_parquet(as_raw_rows(new, loaded_at), raw_zone, "period")
-    zone = spark.read.parquet(raw_zone)
+    zone = load_raw_rows(new, raw_zone)
     processed_path = write_parquet(
         enrich_employment(zone, states, extra=("period",)), f"{folder}/processed"
     )

@@ -214,6 +214,13 @@ def trim_sheet_rows_job(spark: SparkSession, tables: str) -> DataFrame:
     return grid.trim_rows(read_table(spark, tables, "sheet_rows"), 5, 3)
 
 
+def promote_header_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every workbook's data rows under the column names of its own header."""
+    sheets = read_table(spark, tables, "sheet_rows")
+    data = grid.trim_rows(sheets, 5, 3)
+    return grid.promote_header(data.unionByName(sheets.where("row_no = 0")))
+
+
 def replace_sentinel_job(spark: SparkSession, tables: str) -> DataFrame:
     trimmed = grid.trim_rows(read_table(spark, tables, "sheet_rows"), 5, 3)
     return grid.replace_sentinel(trimmed)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborpanel.sources.csv import CSV_OPTIONS
+from laborpanel.sources.csv import CSV_OPTIONS, without_breaks
 
 ZONES = ("raw", "processed")
 
@@ -50,8 +50,11 @@ def write_period_parquet(df: DataFrame, path: str, period_col: str = "period") -
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Replaces a CSV dataset: header line, RFC 4180 quoting, no white-space trimming."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Replaces a CSV dataset: header line, RFC 4180 quoting, no white-space trimming.
+
+    Line breaks in text are coded (see ``sources.csv``), so every row is one line.
+    """
+    without_breaks(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -63,7 +66,7 @@ def write_csv_by_value(df: DataFrame, path: str, key_col: str = "year") -> str:
     """
     part = f"{key_col}_value"
     (
-        gathered(df.withColumn(part, F.col(key_col)), part)
+        gathered(without_breaks(df).withColumn(part, F.col(key_col)), part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)

@@ -35,6 +35,22 @@ def test_typed_csv_round_trip_keeps_codes_and_titles(spark, scratch):
     assert got[0]["unemployment_rate"] == 4.3
 
 
+def test_line_breaks_survive_every_csv_reader(spark, scratch):
+    # Made-up titles with all kinds of breaks, and text that looks like the code for one.
+    titles = ["Ash\nCounty, AL", "\r\n", "a\\nb", "␛", "␛n", "␛en\n␛", 'q"\n"q', "plain"]
+    rows = [(str(i), t, i) for i, t in enumerate(titles)]
+    df = spark.createDataFrame(rows, "code string, `a\ntitle` string, year int").repartition(2)
+    path = files.write_csv(df, f"{scratch}/breaks")
+    assert len(spark.read.text(path).where("value <> 'code,a␛ntitle,year'").collect()) == len(rows)
+    typed = csv.scan_csv_typed(spark, path, df.schema)
+    assert typed.columns == df.columns and sorted(map(tuple, typed.collect())) == rows
+    text = csv.scan_csv_strings(spark, path)
+    assert text.columns == df.columns and sorted(r[1] for r in text.collect()) == sorted(titles)
+    assert sorted(r[1] for r in csv.scan_csv_inferred(spark, path).collect()) == sorted(titles)
+    split = files.write_csv_by_value(df, f"{scratch}/breaks_by_year", "year")
+    assert sorted(map(tuple, csv.scan_csv_typed(spark, split, df.schema).select(*[F.col(f"`{c}`") for c in df.columns]).collect())) == rows
+
+
 def test_typed_csv_nulls_bad_fields_only(spark, scratch):
     text = spark.createDataFrame(
         [("A", " 2015 ", "12,345", "N.A.", "2015.0", " 5.8 ")],

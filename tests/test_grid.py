@@ -89,6 +89,23 @@ def test_promote_header_names_blank_cells(spark):
         rename_positional(dropped, ["a", "b"])
 
 
+def test_promote_header_lines_workbooks_up_by_name(spark):
+    rows = [
+        ("a.xlsx", 0, ["Code", "", "Rate", "Rate"]), ("a.xlsx", 1, ["1", "x", "2.5", "3.5"]),
+        ("b.xlsx", 0, ["Rate", "Code", "Note", None]), ("b.xlsx", 1, ["4.5", "2", "n", "y"]), ("b.xlsx", 2, ["5.5"]),
+        ("c.xlsx", 3, ["no", "header"]),
+    ]
+    table = promote_header(spark.createDataFrame(rows, GRID_SCHEMA))
+    assert table.columns == ["file", "row_no", "Code", "Rate", "Unnamed: 1", "Note", "Rate.1", "Unnamed: 3"]
+    assert sorted(map(tuple, table.collect())) == [
+        ("a.xlsx", 1, "1", "2.5", "x", None, "3.5", None),
+        ("b.xlsx", 1, "2", "4.5", None, "n", None, "y"),
+        ("b.xlsx", 2, None, "5.5", None, None, None, None),
+        ("c.xlsx", 3, None, None, None, None, None, None),
+    ]
+    assert promote_header(spark.createDataFrame(rows, GRID_SCHEMA), ["Note"]).columns == ["file", "row_no", "Note"]
+
+
 def test_header_conformance(spark):
     other = [("laucnty16_x.xlsx", 0, HEADER[:5] + ["spacer"] + HEADER[6:])]
     no_header = [("laucnty16_y.xlsx", 1, ["x"])]

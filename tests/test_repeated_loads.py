@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from laborpanel.plans import ingest, refresh
 from laborpanel.schemas import LOAD_RUNS_SCHEMA
 from laborpanel.sinks.catalog import register_external_table
@@ -33,6 +35,26 @@ def test_later_years_and_unnamed_periods_are_kept_apart(spark, scratch):
     }
 
 
+def test_refresh_keeps_every_workbook_without_a_year(spark, scratch):
+    states = spark.createDataFrame([("AL", "Alba", "01")], "state_abbr string, state_name string, state_fips string")
+
+    def refreshed(name, *rows):
+        grid = spark.createDataFrame([r for sheet in rows for r in sheet], GRID)
+        return refresh.refresh(spark, grid, f"{scratch}/{name}", states, f"{scratch}/{name}-work", f"refreshed_{name}")
+
+    for force, sheet in (("10", "first.xlsx"), ("11", "second.xlsx"), ("12", "laucnty22_1.xlsx"), ("13", "first.xlsx")):
+        found = refreshed("zone", _sheet(sheet, ("CN1", force)))
+    assert {(r.period, r.labor_force) for r in found.collect()} == {(None, 11), (2022, 12), (None, 13)}
+    for clock in ("timestamp", "timestamp_ntz"):
+        loaded = refresh.as_raw_rows(
+            ingest.ingest_employment_sheets(spark.createDataFrame(_sheet("laucnty12_1.xlsx", ("CN1", "9")), GRID))[0],
+            datetime(2020, 1, 1),
+        ).withColumn("loaded_at", F.col("loaded_at").cast(clock))
+        refresh.seed_raw_zone(loaded, f"{scratch}/{clock}")
+        assert refreshed(clock, _sheet("laucnty13_1.xlsx", ("CN1", "10"))).count() == 2
+        assert dict(spark.read.parquet(f"{scratch}/{clock}/period=2013").dtypes)["loaded_at"] == clock
+
+
 def test_quarantine_keeps_the_latest_run_of_every_file(spark, scratch):
     _load(spark, scratch, _sheet("laucnty17_1.xlsx", ("CN1", "ten")), _sheet("laucnty16_1.xlsx", ("CN2", "x")))
     _load(spark, scratch, _sheet("laucnty12_1.xlsx", ("CN3", "10")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laborpanel.operators.lookup import STATE_LOOKUP_MAX_ROWS, bounded_broadcast
 from laborpanel.plans.enrich import ENRICH_EMPLOYMENT_SQL, enrich_employment
 from laborpanel.schemas import PROCESSED_COLUMNS
-from laborpanel.sinks.catalog import replace_table_as_select
+from laborpanel.sinks.catalog import switch_table_as_select
 from laborpanel.sources.tables import read_table
 from laborpanel.storage import new_run_folder
 
@@ -55,7 +55,7 @@ def republish_without_blanks(raw: DataFrame, states: DataFrame, table: str) -> t
         F.count_if("year_filled").alias("years_filled"),
         F.count_if(F.col("state_full").isNull()).alias("states_blank"),
     )
-    stored = replace_table_as_select(rows.select(*PROCESSED_COLUMNS), table, partition_by=("year",))
+    stored = switch_table_as_select(rows.select(*PROCESSED_COLUMNS), table, partition_by=("year",))
     log.warning("blanks of %s: %s", table, counts.get)
     return stored, counts.get
 

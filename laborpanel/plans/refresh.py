@@ -12,6 +12,7 @@ read once and only the (small) new-key side needs to be shuffled or broadcast.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -30,7 +31,7 @@ from laborpanel.plans.ingest import (
     staged_employment_rows,
 )
 from laborpanel.schemas import PROCESSED_COLUMNS, RAW_COLUMNS, RAW_CORE_COLUMNS, RAW_SCHEMA
-from laborpanel.sinks.catalog import replace_table_as_select
+from laborpanel.sinks.catalog import switch_table_as_select
 from laborpanel.sinks.files import write_parquet, write_period_parquet
 from laborpanel.sources.tables import read_table
 from laborpanel.storage import new_run_folder
@@ -114,7 +115,7 @@ def refresh(
     processed_path = write_parquet(
         enrich_employment(zone, states, extra=("period",)), f"{folder}/processed"
     )
-    stored = replace_table_as_select(
+    stored = switch_table_as_select(
         spark.read.parquet(processed_path),
         table,
         partition_by=("year",),
@@ -139,7 +140,12 @@ MERGED_FILES_MAX_ROWS = 100_000
 MERGED_COLUMNS = [*RAW_CORE_COLUMNS, "period"]
 
 
-def merge_revised(new_rows: DataFrame, raw: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+def merge_revised(
+    new_rows: DataFrame,
+    raw: DataFrame,
+    loaded_at: datetime | None = None,
+    clock: DataType = TimestampType(),
+) -> DataFrame:
     """Upsert by ``(LAUS_code, year)``: every new row, plus raw rows whose key is not new.
 
     ``new_rows`` are ingested rows (with ``file``); ``raw`` is in the raw-zone layout. Keys with a
@@ -148,7 +154,7 @@ def merge_revised(new_rows: DataFrame, raw: DataFrame, loaded_at: datetime | Non
     merging a workbook again changes nothing. Areas that a re-issued workbook omits keep their row.
     """
     loaded_at = loaded_at or datetime.now(timezone.utc).replace(tzinfo=None)
-    new = as_raw_rows(new_rows, loaded_at)
+    new = as_raw_rows(new_rows, loaded_at, clock)
     merged_files = bounded_broadcast(
         new.select("source_file").distinct().withColumn("merged", F.lit(True)), MERGED_FILES_MAX_ROWS
     )
@@ -161,19 +167,46 @@ def merge_revised(new_rows: DataFrame, raw: DataFrame, loaded_at: datetime | Non
     return new.select(*RAW_COLUMNS).unionByName(kept.select(*RAW_COLUMNS))
 
 
-def merge_revised_periods_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Merges the landed workbooks into the raw zone and writes the merged zone by period.
+def merge_into_zone(new: DataFrame, raw_zone: str, folder: str) -> DataFrame:
+    """Merges ingested rows into the raw zone by area and year; returns the whole zone.
 
-    The ingested rows are staged once (they feed the key list, the workbook list and the union),
-    so the workbooks are parsed once and a stopped merge can restart from the staged rows.
+    Only periods that change are rewritten: those of the new rows, and those with rows that the new
+    ones replace. To find them, three columns of the zone are read. The changed periods are written
+    to ``folder`` first, so a merge that stops halfway is repeated without loss.
     """
+    spark, schema = new.sparkSession, zone_schema(new.sparkSession, raw_zone)
+    zone = spark.read.schema(schema).parquet(raw_zone).select(*RAW_COLUMNS)
+    no_key = F.col("LAUS_code").isNull() | F.col("year").isNull()
+    replaced = zone.join(new.select(*MERGE_KEY), MERGE_KEY, "left_semi").select("period")
+    again = zone.where(no_key).join(new.select(F.col("file").alias("source_file")), "source_file", "left_semi")
+    touched = new.select("period").union(replaced).union(again.select("period")).distinct()
+    periods = {row["period"] for row in touched.collect()}  # one row per year
+
+    changing = F.col("period").isin(*[p for p in periods if p is not None])
+    changing = F.coalesce(changing, F.lit(None in periods))
+    loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
+    merged = merge_revised(new, zone.where(changing), loaded_at, schema["loaded_at"].dataType)
+    staged = spark.read.parquet(write_parquet(merged, f"{folder}/merged-{uuid.uuid4().hex[:8]}"))
+    write_period_parquet(staged, raw_zone, "period")
+    for period in periods - {row["period"] for row in staged.select("period").distinct().collect()}:
+        # All its rows moved to other periods.
+        name = "__HIVE_DEFAULT_PARTITION__" if period is None else period
+        write_parquet(staged.limit(0).drop("period"), f"{raw_zone}/period={name}")
+    return spark.read.schema(schema).parquet(raw_zone).select(*RAW_COLUMNS)
+
+
+def merge_revised_periods(spark: SparkSession, grid: DataFrame, raw_zone: str, folder: str) -> DataFrame:
+    """Ingests the workbooks of ``grid`` and merges them into the raw zone at ``raw_zone``."""
+    new, quarantine = split_typed(staged_employment_rows(spark, grid, folder))
+    add_quarantine(quarantine, grid.filter(accepted_file("file")), folder)
+    return merge_into_zone(new, raw_zone, folder).select(*MERGED_COLUMNS)
+
+
+def merge_revised_periods_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Merges the landed workbooks into a fresh raw zone made from the loaded rows."""
     folder = new_run_folder(spark, "merged")
-    new, quarantine = ingest_employment_sheets(read_table(spark, tables, "sheet_rows"))
-    write_parquet(quarantine, f"{folder}/quarantine")
-    staged = spark.read.parquet(write_parquet(new, f"{folder}/new"))
-    merged = merge_revised(staged, read_table(spark, tables, "raw_employment"))
-    path = write_parquet(merged, f"{folder}/raw", partition_by=("period",))
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    zone = seed_raw_zone(read_table(spark, tables, "raw_employment"), f"{folder}/raw")
+    return merge_revised_periods(spark, read_table(spark, tables, "sheet_rows"), zone, folder)
 
 
 def labor_force_participation_job(spark: SparkSession, tables: str) -> DataFrame:

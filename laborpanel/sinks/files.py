@@ -7,10 +7,13 @@ rewritten and a rerun of the same period gives the same dataset.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborpanel.sources.csv import CSV_OPTIONS, without_breaks
+from laborpanel.sources.parquet import TYPES_SCHEMA
 
 ZONES = ("raw", "processed")
 
@@ -33,6 +36,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return path
 
 
+def write_recorded(df: DataFrame, path: str, types: str) -> str:
+    """Replaces the dataset at ``path`` and adds its column types to the list at ``types``.
+
+    Readers of many datasets whose types differ (``sources.parquet.union_drifting``) then needn't open
+    each of them. The list grows by one small row per write; the latest counts.
+    """
+    write_parquet(df, path)
+    spark = df.sparkSession
+    row = [(path, df.schema.json(), datetime.now(timezone.utc))]
+    spark.createDataFrame(row, TYPES_SCHEMA).coalesce(1).write.mode("append").parquet(types)
+    return path
+
+
 def write_period_parquet(df: DataFrame, path: str, period_col: str = "period") -> str:
     """Writes ``df`` partitioned by ``period_col``, replacing only the periods present in ``df``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -40,8 +41,19 @@ def _to_target(c: Column, source, target, name: str) -> Column:
     return c.cast(target)
 
 
+TYPES_SCHEMA = "path string, columns string, written_at timestamp"
+
+
+def recorded_types(spark: SparkSession, types: str, paths: Sequence[str]) -> dict[str, StructType]:
+    """Column types of those of ``paths`` that are in the list at ``types``, as last written."""
+    wanted = spark.createDataFrame([(p,) for p in paths], "path string")
+    listed = spark.read.schema(TYPES_SCHEMA).parquet(types).join(wanted, "path", "left_semi")
+    latest = listed.groupBy("path").agg(F.max_by("columns", "written_at").alias("columns"))
+    return {row["path"]: StructType.fromJson(json.loads(row["columns"])) for row in latest.collect()}
+
+
 def union_drifting(
-    spark: SparkSession, paths: Sequence[str], schema: StructType
+    spark: SparkSession, paths: Sequence[str], schema: StructType, types: str | None = None
 ) -> DataFrame:
     """Union of Parquet datasets whose column types differ, cast to one target schema by name.
 
@@ -49,18 +61,22 @@ def union_drifting(
     paths are grouped by their own schema (read from the footers) and each group is scanned once
     under its own types, cast to ``schema`` and unioned by name. The number of scans is the number
     of distinct file schemas, not the number of files.
+
+    ``types`` is the list that ``sinks.files.write_recorded`` keeps. One job reads the types of all
+    listed paths from it; only paths that it lacks are opened one by one.
     """
+    known = recorded_types(spark, types, paths) if types else {}
     groups: dict[str, list[str]] = defaultdict(list)
     schemas: dict[str, StructType] = {}
     for p in paths:
-        s = spark.read.parquet(p).schema
+        s = known.get(p) or spark.read.parquet(p).schema
         key = s.json()
         groups[key].append(p)
         schemas[key] = s
     parts = []
     for key, group in groups.items():
         src = {f.name: f.dataType for f in schemas[key].fields}
-        df = spark.read.parquet(*group)
+        df = spark.read.schema(schemas[key]).parquet(*group)
         cols = []
         for f in schema.fields:
             if f.name in src:

@@ -9,6 +9,10 @@ Each micro-batch holds whole workbooks, so the per-file trimming of the batch in
 unchanged inside ``foreachBatch``. Output is written with dynamic partition overwrite on
 ``(period, load_batch)``: a micro-batch replayed after a failure rewrites its own partitions
 instead of appending a second copy, which makes the sink exactly-once.
+
+A workbook may land again, revised. Its rows count once: each micro-batch lists the workbooks it
+loaded, and readers take a workbook's rows from its latest load only. Where both landed in one
+micro-batch, the file that was written last is taken.
 """
 
 from __future__ import annotations
@@ -25,17 +29,35 @@ from laborpanel.schemas import GRID_SCHEMA, INGEST_COLUMNS
 log = logging.getLogger(__name__)
 
 
+# Landed files in a micro-batch unless the caller sets another limit; a batch is kept while it is written.
+FILES_PER_TRIGGER = 500
+
+
+def _loads(raw_zone: str) -> str:
+    """Where the workbooks loaded by each micro-batch are listed."""
+    return f"{raw_zone}_loads"
+
+
+def newest_landing(grid: DataFrame) -> DataFrame:
+    """Rows of each workbook's newest landed file, where it landed several times (``landed``)."""
+    newest = grid.groupBy("file").agg(F.max("landed").alias("landed"))
+    return grid.join(newest, ["file", "landed"], "left_semi").drop("landed")
+
+
 def _write_batch(raw_zone: str, quarantine: str, skipped: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # the micro-batch (bounded by the trigger size) feeds three writes; keep it for them
+        # the micro-batch (bounded by the trigger size) feeds four writes; keep it for them
         batch.persist()
         try:
-            rows, bad = ingest_employment_sheets(batch)
+            grid = newest_landing(batch)
+            rows, bad = ingest_employment_sheets(grid)
             tag = F.lit(batch_id).cast("bigint").alias("load_batch")
             for df, path, parts in (
                 (rows, raw_zone, ("period", "load_batch")),
                 (bad, quarantine, ("load_batch",)),
-                (skipped_files(batch), skipped, ("load_batch",)),
+                (skipped_files(grid), skipped, ("load_batch",)),
+                # last, so that a workbook's earlier rows count until the new ones are there
+                (grid.select("file").distinct(), _loads(raw_zone), ("load_batch",)),
             ):
                 (
                     df.select("*", tag)
@@ -57,7 +79,7 @@ def start_sheet_ingest(
     quarantine: str,
     skipped: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts the continuous ingest of the grids in ``landing`` into ``raw_zone``.
@@ -65,10 +87,9 @@ def start_sheet_ingest(
     With ``available_now`` the query processes every file present and stops (a scheduled run);
     otherwise it keeps running and picks up files as they land.
     """
-    reader = spark.readStream.schema(GRID_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    grids = reader.parquet(landing)
+    reader = spark.readStream.schema(GRID_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("landed")
+    grids = reader.parquet(landing).select("*", landed)
     writer = (
         grids.writeStream.foreachBatch(_write_batch(raw_zone, quarantine, skipped))
         .option("checkpointLocation", checkpoint)
@@ -80,5 +101,7 @@ def start_sheet_ingest(
 
 
 def read_ingested(spark: SparkSession, raw_zone: str) -> DataFrame:
-    """The raw zone written by the stream, in the batch ingest's columns."""
-    return spark.read.parquet(raw_zone).select(*INGEST_COLUMNS)
+    """The raw zone written by the stream, in the batch ingest's columns, each workbook's latest load."""
+    loads = spark.read.schema("file string, load_batch long").parquet(_loads(raw_zone))
+    latest = loads.groupBy("file").agg(F.max("load_batch").alias("load_batch"))
+    return spark.read.parquet(raw_zone).join(latest, ["file", "load_batch"], "left_semi").select(*INGEST_COLUMNS)

@@ -12,7 +12,9 @@ Two kinds of state are involved:
   rewrites its own partitions and reads only winners up to its own batch, so replays are
   idempotent and a restart never counts a row twice.
 
-The totals are the sum of all deltas, a table with one row per state, year and batch.
+After each micro-batch, the new totals of every state and year that it changed are added to the
+totals table (``<store>/totals``), the sum of all deltas so far. The latest row of each state and year
+is current; earlier ones show how it developed.
 """
 
 from __future__ import annotations
@@ -57,6 +59,8 @@ DELTAS_SCHEMA = StructType(
     ]
 )
 
+_SUMS = ["d_areas", *[f"d_{c}" for c in COUNTS], *[f"n_{c}" for c in COUNTS]]
+
 
 def winner_order():
     """A struct whose minimum is the current row of a key (see ``operators.current``)."""
@@ -122,22 +126,20 @@ def _apply_changes(spark: SparkSession, store: str):
             _contributions(new, 1)
             .unionByName(_contributions(previous, -1))
             .groupBy("s", "year")
-            .agg(
-                *[
-                    F.sum(c).alias(c)
-                    for c in ["d_areas", *[f"d_{x}" for x in COUNTS], *[f"n_{x}" for x in COUNTS]]
-                ]
-            )
+            .agg(*[F.sum(c).alias(c) for c in _SUMS])
             .withColumn("batch", F.lit(batch_id).cast("bigint"))
         )
         _write(deltas, deltas_path)
+        sums = spark.read.schema(DELTAS_SCHEMA).parquet(deltas_path).filter(F.col("batch") <= batch_id)
+        updated = sums.groupBy("s", "year").agg(*[F.sum(c).alias(c) for c in _SUMS], F.max("batch").alias("batch"))
+        _write(updated.filter(F.col("batch") == batch_id), f"{store}/totals")
 
     return apply
 
 
 def prepare_store(spark: SparkSession, store: str) -> None:
     """Creates the empty winner and delta tables of a new store (no-op on existing folders)."""
-    for schema, name in ((WINNERS_SCHEMA, "winners"), (DELTAS_SCHEMA, "deltas")):
+    for schema, name in ((WINNERS_SCHEMA, "winners"), (DELTAS_SCHEMA, "deltas"), (DELTAS_SCHEMA, "totals")):
         (
             spark.createDataFrame([], schema)
             .write.mode("append")
@@ -177,12 +179,15 @@ def start_state_totals(
 
 
 def state_totals(spark: SparkSession, store: str, states: DataFrame) -> DataFrame:
-    """Current totals: the sum of all deltas per state and year, with names and the rate."""
-    deltas = spark.read.schema(DELTAS_SCHEMA).parquet(f"{store}/deltas")
-    sums = deltas.groupBy("s", "year").agg(
-        F.sum("d_areas").alias("areas"),
-        *[F.sum(f"d_{c}").alias(f"_{c}") for c in COUNTS],
-        *[F.sum(f"n_{c}").alias(f"_n_{c}") for c in COUNTS],
+    """Current totals per state and year from the totals table, with names and the rate."""
+    updates = spark.read.schema(DELTAS_SCHEMA).parquet(f"{store}/totals")
+    latest = updates.groupBy("s", "year").agg(F.max_by(F.struct(*_SUMS), "batch").alias("t"))
+    sums = latest.select(
+        "s",
+        "year",
+        F.col("t.d_areas").alias("areas"),
+        *[F.col(f"t.d_{c}").alias(f"_{c}") for c in COUNTS],
+        *[F.col(f"t.n_{c}").alias(f"_n_{c}") for c in COUNTS],
     )
     # a sum over rows that are all NULL is NULL, as in the batch totals
     totals = sums.filter(F.col("areas") > 0).select(

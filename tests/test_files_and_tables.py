@@ -86,6 +86,31 @@ def test_union_of_drifting_types(spark, scratch):
     assert out.filter("labor_force = 10 AND year = 2005").count() == 2
 
 
+def test_recorded_types_spare_opening_every_dataset(spark, scratch):
+    types, paths = f"{scratch}/types", [f"{scratch}/{i}" for i in range(4)]
+    for i, path in enumerate(paths):
+        rows = spark.createDataFrame([(i,)], "n long")
+        files.write_recorded(rows.select(F.col("n").cast("double" if i % 2 else "int").alias("n")), path, types)
+    files.write_recorded(spark.createDataFrame([(9,)], "n long"), paths[1], types)  # replaced with another type
+    assert set(parquet.recorded_types(spark, types, paths[:2])) == set(paths[:2])
+    spark.createDataFrame([(7,)], "n int").write.parquet(f"{scratch}/unlisted")
+    schema = spark.createDataFrame([], "n long, missing string").schema
+    out = parquet.union_drifting(spark, [*paths, f"{scratch}/unlisted"], schema, types)
+    assert sorted(map(tuple, out.collect())) == [(0, None), (2, None), (3, None), (7, None), (9, None)]
+
+
+def test_switching_a_table_shows_old_rows_until_the_new_ones_are_stored(spark):
+    old = catalog.switch_table_as_select(spark.range(3), "switched")
+    during = spark.table("switched")  # a reader that began before the replacement
+    grown = spark.table("switched").union(spark.range(3, 5)).withColumn("half", F.col("id") % 2)
+    new = catalog.switch_table_as_select(grown, "switched", ("half",), ["half", "id"])
+    assert during.count() == old.count() == 3
+    assert new.columns == ["half", "id"] and new.count() == spark.table("switched").count() == 5
+    assert len(catalog.superseded_tables(spark, "switched")) == 1
+    spark.range(2).write.saveAsTable("switched_later")
+    assert catalog.switch_table_as_select(spark.range(4), "switched_later").count() == 4
+
+
 def test_union_rejects_fractional_counts(spark, scratch):
     spark.createDataFrame([(1.5,)], "labor_force double").write.parquet(f"{scratch}/frac")
     from pyspark.sql.types import LongType, StructField, StructType

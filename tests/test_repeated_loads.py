@@ -96,3 +96,43 @@ def test_registering_over_a_stored_table_keeps_its_rows(spark, scratch):
     assert register_external_table(spark, "stored_then_external", scratch).count() == 5
     kept = [t.name for t in spark.catalog.listTables() if t.name.startswith("stored_then_external_replaced")]
     assert spark.table(kept[0]).count() == 3
+
+
+def test_merging_one_workbook_leaves_the_files_of_other_periods(spark, scratch):
+    def rows(*sheets):
+        grid = spark.createDataFrame([r for sheet in sheets for r in sheet], GRID)
+        return ingest.ingest_employment_sheets(grid)[0]
+
+    # All sheets report 2012, so a later issue takes over the areas that it lists.
+    first = rows(_sheet("laucnty12_1.xlsx", ("CN1", "10"), ("CN2", "10")), _sheet("laucnty13_1.xlsx", ("CN3", "10")),
+                 _sheet("laucnty14_1.xlsx", ("CN4", "10")), _sheet("other.xlsx", ("CN5", "10")))
+    zone = refresh.seed_raw_zone(refresh.as_raw_rows(first, datetime(2020, 1, 1)), f"{scratch}/zone")
+    before = set(spark.read.parquet(zone).inputFiles())
+    for _ in range(2):
+        revised = rows(_sheet("laucnty15_1.xlsx", ("CN2", "11"), ("CN3", "11"), ("CN5", "11")))
+        merged = refresh.merge_into_zone(revised, zone, scratch)
+        found = {(r.LAUS_code, r.labor_force, r.period) for r in merged.collect()}
+        assert merged.count() == 5 and found == {
+            ("CN1", 10, 2012), ("CN2", 11, 2015), ("CN3", 11, 2015), ("CN4", 10, 2014), ("CN5", 11, 2015),
+        }
+    kept = before & set(spark.read.parquet(zone).inputFiles())
+    assert len(kept) == 1 and "period=2014" in kept.pop()
+
+
+def test_a_workbook_that_lands_again_counts_once_in_the_stream(spark, scratch):
+    from laborpanel.streaming import sheets
+
+    def land(*found):
+        for sheet in found:
+            spark.createDataFrame(sheet, GRID).coalesce(1).write.mode("append").partitionBy("file").parquet(f"{scratch}/in")
+
+    def ingested():
+        paths = [f"{scratch}/{x}" for x in ("in", "raw", "bad", "skipped", "checkpoint")]
+        sheets.start_sheet_ingest(spark, *paths).awaitTermination()
+        return {(r.file, r.LAUS_code, r.labor_force) for r in sheets.read_ingested(spark, paths[1]).collect()}
+
+    one, other = "laucnty12_1.xlsx", "laucnty13_1.xlsx"
+    land(_sheet(one, ("CN1", "10"), ("CN2", "10")), _sheet(other, ("CN3", "10")), _sheet(one, ("CN1", "11")))
+    assert ingested() == {(one, "CN1", 11), (other, "CN3", 10)}
+    land(_sheet(other, ("CN3", "12"), ("CN4", "12")))
+    assert ingested() == {(one, "CN1", 11), (other, "CN3", 12), (other, "CN4", 12)}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from laborpanel.llm.components import stored
 
@@ -18,6 +19,8 @@ BUCKETS = 1 << 16
 # Mean log ratio below which a document is dropped. Trusted text lies around and above 0.
 LEAST_RATIO = -0.1
 PRIOR = 20.0
+# Bitmaps of trusted ids that are sent to every task, 32 MB in all.
+MOST_BITMAPS = 8_192
 SYMBOLS = "[#*$%&|<>]"
 
 
@@ -75,13 +78,42 @@ def buckets_of(words: Column, buckets: int) -> Column:
     return _bound(words, hashed)
 
 
+def mark_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs`` with ``good``: 1 where ``trusted`` lists the ``doc_id``, else NULL.
+
+    The ids go to every task as bitmaps, 4 KB for up to 32,768 neighbouring ids, so no text is
+    shuffled to mark it. Only ids that aren't whole numbers, or that take more than ``MOST_BITMAPS``,
+    are joined by shuffling, with the same result.
+    """
+    ids = trusted.select("doc_id").distinct()
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType):
+        place = F.col("doc_id").cast("long")
+        bitmaps = stored(
+            ids.where("doc_id is not null")
+            .groupBy(F.bitmap_bucket_number(place).alias("id_range"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("ids")),
+            "trusted-ids",
+        )
+        if bitmaps.count() <= MOST_BITMAPS:
+            bit = F.bitmap_bit_position(place)
+            byte = F.conv(F.hex(F.substring("ids", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10)
+            listed = F.call_function("getbit", byte.cast("int"), (bit % 8).cast("int")) == 1
+            return (
+                docs.withColumn("id_range", F.bitmap_bucket_number(place))
+                .join(F.broadcast(bitmaps), "id_range", "left")
+                .withColumn("good", F.when(listed, 1))
+                .drop("id_range", "ids")
+            )
+    return docs.join(ids.withColumn("good", F.lit(1)), "doc_id", "left")
+
+
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
     """Log ratio of trusted to raw frequency per bucket (``bucket``, ``ratio``).
 
     ``trusted`` lists ids (``doc_id``) of trusted documents. Every bucket starts with ``PRIOR``
     n-grams in which trusted text has its average share, so rare n-grams say little.
     """
-    marked = docs.join(trusted.select("doc_id").distinct().withColumn("good", F.lit(1)), "doc_id", "left")
+    marked = mark_trusted(docs, trusted)
     counts = stored(
         marked.select(F.explode(buckets_of(words_of(F.col("text")), buckets)).alias("bucket"), "good")
         .groupBy("bucket")

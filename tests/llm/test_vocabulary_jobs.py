@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
-from laborpanel.llm import source_divergence, spelling_variants, toxic_passages
+from laborpanel.llm import quality_rules, source_divergence, spelling_variants, toxic_passages
+from laborpanel.llm.quality_rules import apply_quality_rules
 from laborpanel.llm.source_divergence import audit_sources, shares_of
 from laborpanel.llm.spelling_variants import group_spelling_variants
 from laborpanel.llm.toxic_passages import best_passages, score_toxicity, train_toxicity_model
@@ -114,6 +116,44 @@ def test_shares_are_exact_for_large_counts():
     assert shares_of(counts, total, 11).tolist() == exact
 
 
+@pytest.mark.parametrize("bitmaps", [8_192, 0])
+def test_quality_ratio_is_the_mean_log_ratio_of_hashed_words_and_pairs(spark, monkeypatch, bitmaps):
+    monkeypatch.setattr(quality_rules, "MOST_BITMAPS", bitmaps)
+    texts = [" ".join(DRAW.choice(STEMS[i % 2 * 12 :][:13], 70)) for i in range(30)]
+    ids = [i * 9_000 - 50_000 for i in range(30)]
+    rows = [*zip(ids, texts), (ids[1], texts[2]), (None, texts[3]), (7, None), (8, "too short")]
+    trusted = [*ids[::4], ids[0], None, 123]
+
+    def bucket(*words: str) -> int:
+        seed = 42
+        for word in words:
+            seed = xxhash.xxh64(word.encode(), seed=seed).intdigest()
+        return (seed - (seed >> 63 << 64)) % 512
+
+    grams = []
+    for _, text in rows:
+        words = (text or "").split()
+        grams.append([*map(bucket, words), *map(bucket, words, words[1:])])
+    raw = Counter(g for found in grams for g in found)
+    good = Counter(g for (i, _), found in zip(rows, grams) if i is not None and i in trusted for g in found)
+    share = sum(good.values()) / sum(raw.values())
+    ratio = {g: np.log((good[g] / share + 20) / (n + 20)) for g, n in raw.items()}
+    expected = [(i, np.mean([ratio[g] for g in found]) if found else None) for (i, _), found in zip(rows, grams)]
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in trusted], "doc_id long")
+    judged = apply_quality_rules(docs, trusted, buckets=512, least_ratio=0.0).collect()
+
+    def order(row: tuple) -> tuple:
+        return (row[0] is None, row[0] or 0, row[1] or 0)
+
+    found = sorted(((r["doc_id"], r["ratio"]) for r in judged), key=order)
+    for (doc_id, value), (expected_id, expected_value) in zip(found, sorted(expected, key=order), strict=True):
+        assert doc_id == expected_id and value == (expected_value if value is None else pytest.approx(expected_value))
+    assert all(r["kept"] == (r["n_words"] >= 50 and not r["base_failed"] and r["ratio"] >= 0) for r in judged)
+    assert 0 < sum(r["kept"] for r in judged) < len(rows)
+
+
 def test_best_passages_are_the_maximal_ones():
     def plain(scores: list[int], offset: int = 0) -> list[tuple[int, int, int]]:
         """The best run, then the same on both sides of it."""

@@ -107,7 +107,12 @@ class LanguageModel:
         }
 
     def predict(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The language of each vector and a confidence from 0 to 1."""
+        """The language of each vector and a confidence from 0 to 1.
+
+        A model that has seen no language finds all of them undetermined.
+        """
+        if not self.families.classes:
+            return np.full(len(vectors), UNDETERMINED, dtype=object), np.zeros(len(vectors))
         family, score = self.families.decide(vectors)
         language = np.empty(len(vectors), dtype=object)
         for name in set(family):
@@ -125,7 +130,7 @@ class _Votes:
         for a, b in self.pairs:
             mine = (labels == self.classes[a]) | (labels == self.classes[b])
             machines.append(train_svm(vectors[mine], labels[mine] == self.classes[a]))
-        self.weights = np.array(machines).reshape(len(self.pairs), -1)
+        self.weights = np.array(machines).reshape(len(self.pairs), vectors.shape[1] + 1)
 
     def decide(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class with the most votes, the larger sum of margins breaking ties."""
@@ -147,7 +152,7 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
 
     At most ``per_language`` documents of each language are used, picked by hashed id; what
     reaches the driver is one vector of fixed size for each of them. Rows without a language or
-    without letters are passed over. With no usable row there is no model, and an error says so.
+    without letters are passed over. Without any usable row, the model names no language.
     """
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,9 +172,7 @@ def train_language_model(labelled: DataFrame, per_language: int = TRAINING_DOCUM
     # Only ids are ranked; the texts of these few, a bounded number per language, follow.
     picked = usable.join(F.broadcast(picked), ["doc_id", "lang"]).select("lang", "text")
     rows = picked.mapInArrow(vectors, "lang string, vector binary").where("vector is not null").collect()
-    if not rows:
-        raise ValueError("no labelled document with letters to learn languages from")
-    inputs = np.stack([np.frombuffer(r["vector"], np.float32) for r in rows])
+    inputs = np.array([np.frombuffer(r["vector"], np.float32) for r in rows]).reshape(-1, FEATURES)
     return LanguageModel(inputs, [r["lang"] for r in rows])
 
 

@@ -6,8 +6,8 @@ partitions it owns or replaces a whole dataset, so rerunning the chain, or resum
 stop at any step, gives the same rows.
 
 ``merge_revised``: revised rows replace the raw rows of the same area and year; all other raw rows
-stay. It is an anti join of the raw zone against the new keys plus a union, so the raw zone is
-read once and only the (small) new-key side needs to be shuffled or broadcast.
+stay. It is an anti join of raw rows against the new keys plus a union. ``merge_into_zone`` applies it to
+a stored raw zone and rewrites only the periods that change.
 """
 
 from __future__ import annotations

@@ -163,16 +163,16 @@ def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def header_conformance(grid: DataFrame, suffix: str = ".xlsx") -> DataFrame:
     """Checks each file's header row against the expected header.
 
-    The expected header is row 0 of the first accepted file in name order (read with a one-row job).
+    The expected header is row 0 of the first accepted file in name order. If that file has none, no
+    file matches.
     Output: ``file, has_header, width, matches, spacer_blank``; ``matches`` compares position by
     position with NULLs equal, and is false for a file without a header.
     """
     files = grid.select("file").distinct()
     headers = grid.filter(F.col("row_no") == 0).select("file", F.col("cells").alias("header"))
-    ref_rows = (
-        headers.filter(F.col("file").endswith(suffix)).orderBy("file").limit(1).collect()
-    )
-    ref = ref_rows[0]["header"] if ref_rows else None
+    accepted = grid.filter(F.col("file").endswith(suffix))
+    first = accepted.agg(F.min(F.struct("file", "row_no", "cells")).alias("row")).first()["row"]
+    ref = first["cells"] if first and first["row_no"] == 0 else None
     h = F.col("header")
     if ref is None:
         same = F.lit(False)
@@ -270,7 +270,8 @@ FROM a LEFT JOIN p USING (file)
 HEADER_CONFORMANCE_SQL = """
 WITH files AS (SELECT DISTINCT file FROM sheet_rows),
 h AS (SELECT file, cells FROM sheet_rows WHERE row_no = 0),
-ref AS (SELECT cells AS rc FROM h WHERE file LIKE '%.xlsx' ORDER BY file LIMIT 1)
+one AS (SELECT min(file) AS file FROM sheet_rows WHERE file LIKE '%.xlsx'),
+ref AS (SELECT h.cells AS rc FROM one LEFT JOIN h USING (file))
 SELECT files.file, h.cells IS NOT NULL AS has_header,
        CAST(len(h.cells) AS INTEGER) AS width,
        coalesce(h.cells IS NOT NULL AND len(h.cells) = len(ref.rc)

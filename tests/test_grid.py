@@ -114,6 +114,9 @@ def test_header_conformance(spark):
     assert got["laucnty15_a.xlsx"]["matches"] and got["laucnty15_a.xlsx"]["spacer_blank"]
     assert not got["laucnty16_x.xlsx"]["matches"] and not got["laucnty16_x.xlsx"]["spacer_blank"]
     assert not got["laucnty16_y.xlsx"]["has_header"] and got["laucnty16_y.xlsx"]["width"] is None
+    # Without a header in the first workbook there is nothing to match.
+    headless = spark.createDataFrame([("a.xlsx", 1, ["x"]), *sheet("laucnty15_a.xlsx", 1)], GRID_SCHEMA)
+    assert not any(r["matches"] for r in header_conformance(headless).collect())
 
 
 def test_sheet_file_profile_counts_repeats_and_missing_markers(spark):

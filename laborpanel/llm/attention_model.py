@@ -3,17 +3,32 @@
 The most frequent subwords are classes of their own; the others share two, one for those that open
 a word and one for those that go on with it. Attention predicts the next class, and the subword
 within its class follows from counts over the whole corpus.
+
+The next class is predicted in two steps, first its group and then its member within the group, so
+that a place costs two short rows of outputs instead of one as long as the list of classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 
-WINDOW, CONTEXT = 32, 8  # ids in a window; those a later window repeats before it scores
-CLASSES, DIM, HIDDEN = 256, 32, 64
-WINDOWS_AT_ONCE = 64  # in a training step
+WINDOW, CONTEXT = 16, 4  # ids in a window; those a later window repeats before it scores
+GROUPS = MEMBERS = 32
+CLASSES, DIM, HIDDEN = GROUPS * MEMBERS, 16, 32
+LARGEST = np.float32(60)  # no exponent goes beyond it, so that sums stay finite
+WINDOWS_AT_ONCE = 256  # in a training step and in scoring
+
+
+def _log_softmax(z: np.ndarray) -> np.ndarray:
+    """Turn the last axis of ``z`` into log probabilities, in place."""
+    np.minimum(z, LARGEST, out=z)
+    z -= np.log(_row_sums(np.exp(z)))
+    return z
+
+
+def _row_sums(z: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, as a product with ones, which is faster for short rows."""
+    return (z.reshape(-1, z.shape[-1]) @ np.ones((z.shape[-1], 1), np.float32)).reshape(*z.shape[:-1], 1)
 
 
 class AttentionModel:
@@ -21,100 +36,125 @@ class AttentionModel:
 
     def __init__(self, counts: np.ndarray, opens: np.ndarray, end_id: int, seed: int = 3):
         own = np.argsort(-counts, kind="stable")[: CLASSES - 3]
-        self.end_id = end_id
-        self.of = np.where(opens, CLASSES - 1, CLASSES - 2)
-        self.of[own] = np.arange(len(own))
-        self.of[end_id] = CLASSES - 3
+        of = np.where(opens, CLASSES - 1, CLASSES - 2)
+        of[own] = np.arange(len(own))
+        of[end_id] = CLASSES - 3
+        self.of = of.astype(np.uint16)
+        self.end = np.uint16(CLASSES - 3)
         smoothed = counts + 1.0
-        within = np.bincount(self.of, weights=smoothed, minlength=CLASSES)
-        self.log_within = np.log(smoothed / within[self.of]).astype(np.float32)
+        within = np.bincount(of, weights=smoothed, minlength=CLASSES)
+        self.log_within = np.log(smoothed / within[of]).astype(np.float32)
         draw = np.random.default_rng(seed)
         shapes = {
-            "embed": (CLASSES, DIM), "place": (WINDOW, DIM), "q": (DIM, DIM), "k": (DIM, DIM),
-            "v": (DIM, DIM), "w1": (DIM, HIDDEN), "w2": (HIDDEN, DIM), "out": (DIM, CLASSES),
+            "embed": (CLASSES, DIM), "place": (WINDOW, DIM), "qkv": (DIM, 3 * DIM), "w1": (DIM, HIDDEN),
+            "w2": (HIDDEN, DIM), "group": (DIM, GROUPS), "member": (GROUPS, DIM, MEMBERS),
         }
         self.weights = {
-            n: (draw.standard_normal(s) * (0.3 if n == "embed" else s[0] ** -0.5 / 2)).astype(np.float32)
+            n: (draw.standard_normal(s) * (0.3 if n == "embed" else s[-2] ** -0.5 / 2)).astype(np.float32)
             for n, s in shapes.items()
         }
-        share = (within / within.sum()).astype(np.float32)
-        self.weights["bias"] = np.log(share + np.float32(1e-9))
-        self._mask = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
+        share = (within / within.sum() + 1e-9).reshape(GROUPS, MEMBERS)
+        self.weights["group_bias"] = np.log(share.sum(axis=1)).astype(np.float32)
+        self.weights["member_bias"] = np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
+        self._mask = np.tri(WINDOW, dtype=np.float32)
 
-    def _forward(self, x: np.ndarray) -> tuple[np.ndarray, dict]:
-        """Log probabilities of the next class at every place of the windows ``x``."""
+    def _attend(self, x: np.ndarray) -> dict[str, np.ndarray]:
+        """The state of the network at every place of the windows ``x``; ``h2`` is the last."""
         w = self.weights
-        h = w["embed"][x] + w["place"]
-        q, k, v = h @ w["q"], h @ w["k"], h @ w["v"]
+        h = w["embed"].take(x, axis=0)
+        h += w["place"]
+        q, k, v = np.split((h.reshape(-1, DIM) @ w["qkv"]).reshape(*x.shape, 3 * DIM), 3, axis=2)
         a = q @ k.transpose(0, 2, 1)
-        a *= np.float32(DIM**-0.5)
-        a += self._mask
-        a -= a.max(axis=2, keepdims=True)
+        np.minimum(a, LARGEST, out=a)
         np.exp(a, out=a)
-        a /= a.sum(axis=2, keepdims=True)
-        h1 = h + a @ v
+        a *= self._mask
+        a /= _row_sums(a) + np.float32(1e-30)
+        h1 = (h + a @ v).reshape(-1, DIM)
         r = np.maximum(h1 @ w["w1"], 0)
-        h2 = h1 + r @ w["w2"]
-        z = h2 @ w["out"]
-        z += w["bias"]
-        z -= z.max(axis=2, keepdims=True)
-        z -= np.log(np.exp(z).sum(axis=2, keepdims=True))
-        return z, {"x": x, "h": h, "q": q, "k": k, "v": v, "a": a, "h1": h1, "r": r, "h2": h2}
-
-    def _gradients(self, z: np.ndarray, s: dict, target: np.ndarray) -> dict[str, np.ndarray]:
-        w, scale = self.weights, np.float32(DIM**-0.5)
-        dz = np.exp(z)
-        np.put_along_axis(dz, target[..., None], np.take_along_axis(dz, target[..., None], 2) - 1, 2)
-        dz /= target.size
-
-        def flat(m: np.ndarray) -> np.ndarray:
-            return m.reshape(-1, m.shape[-1])
-
-        g = {"out": flat(s["h2"]).T @ flat(dz), "bias": flat(dz).sum(axis=0)}
-        dh2 = dz @ w["out"].T
+        return {"h": h, "q": q, "k": k, "v": v, "a": a, "h1": h1, "r": r, "h2": h1 + r @ w["w2"]}
+
+    def _predict(self, h2: np.ndarray, target: np.ndarray):
+        """Log probabilities of all groups, and of all members of each target's group.
+
+        The latter come in the order of the targets' groups: also returns that order and where
+        each group begins in it.
+        """
+        w = self.weights
+        groups = _log_softmax(h2 @ w["group"] + w["group_bias"])
+        of = (target // MEMBERS).astype(np.uint8)
+        order = np.argsort(of, kind="stable")
+        edges = np.searchsorted(of[order], np.arange(GROUPS + 1))
+        sorted_h2 = h2[order]
+        members = np.empty((len(h2), MEMBERS), np.float32)
+        for g in np.flatnonzero(np.diff(edges)):
+            some = slice(edges[g], edges[g + 1])
+            np.matmul(sorted_h2[some], w["member"][g], out=members[some])
+            members[some] += w["member_bias"][g]
+        return groups, _log_softmax(members), order, edges
+
+    def log_probabilities(self, x: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Natural log probability of the class ``target`` after each place of the windows ``x``."""
+        flat = target.ravel()
+        groups, members, order, _ = self._predict(self._attend(x)["h2"], flat)
+        every = np.arange(len(flat))
+        found = groups[every, flat // MEMBERS]
+        found[order] += members[every, flat[order] % MEMBERS]
+        return found.reshape(target.shape)
+
+    def gradients(self, x: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean negative log probability of ``target`` by each weight."""
+        w, s, flat = self.weights, self._attend(x), target.ravel()
+        dgroups, dmembers, order, edges = self._predict(s["h2"], flat)
+        every = np.arange(len(flat))
+        for d, hit in ((dgroups, flat // MEMBERS), (dmembers, flat[order] % MEMBERS)):
+            np.exp(d, out=d)
+            d[every, hit] -= 1
+            d /= np.float32(len(flat))
+        g = {"group": s["h2"].T @ dgroups, "group_bias": dgroups.sum(axis=0)}
+        g["member"], g["member_bias"] = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
+        sorted_h2, back = s["h2"][order], np.empty_like(s["h2"])
+        for i in np.flatnonzero(np.diff(edges)):
+            some = slice(edges[i], edges[i + 1])
+            g["member"][i] = sorted_h2[some].T @ dmembers[some]
+            g["member_bias"][i] = dmembers[some].sum(axis=0)
+            np.matmul(dmembers[some], w["member"][i].T, out=back[some])
+        dh2 = dgroups @ w["group"].T
+        dh2[order] += back
         dr = (dh2 @ w["w2"].T) * (s["r"] > 0)
-        g["w2"], g["w1"] = flat(s["r"]).T @ flat(dh2), flat(s["h1"]).T @ flat(dr)
-        dh1 = dh2 + dr @ w["w1"].T
+        g["w2"], g["w1"] = s["r"].T @ dh2, s["h1"].T @ dr
+        dh1 = (dh2 + dr @ w["w1"].T).reshape(s["h"].shape)
         da = dh1 @ s["v"].transpose(0, 2, 1)
         dv = s["a"].transpose(0, 2, 1) @ dh1
-        ds = s["a"] * (da - (da * s["a"]).sum(axis=2, keepdims=True)) * scale
-        dq, dk = ds @ s["k"], ds.transpose(0, 2, 1) @ s["q"]
-        dh = dh1 + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-        for name, d in (("q", dq), ("k", dk), ("v", dv)):
-            g[name] = flat(s["h"]).T @ flat(d)
+        da -= _row_sums(da * s["a"])
+        ds = da * s["a"]
+        dqkv = np.concatenate([ds @ s["k"], ds.transpose(0, 2, 1) @ s["q"], dv], axis=2).reshape(-1, 3 * DIM)
+        g["qkv"] = s["h"].reshape(-1, DIM).T @ dqkv
+        dh = dh1 + (dqkv @ w["qkv"].T).reshape(dh1.shape)
         g["place"] = dh.sum(axis=0)
         g["embed"] = np.zeros_like(w["embed"])
-        order = np.argsort(s["x"], axis=None, kind="stable")
-        used, starts = np.unique(s["x"].ravel()[order], return_index=True)
-        g["embed"][used] = np.add.reduceat(flat(dh)[order], starts)
+        by_class = np.argsort(x, axis=None, kind="stable")
+        used, starts = np.unique(x.ravel()[by_class], return_index=True)
+        g["embed"][used] = np.add.reduceat(dh.reshape(-1, DIM)[by_class], starts)
         return g
 
-    def train(self, pieces: Iterable[list[np.ndarray]], rate: float, passes: int = 1) -> int:
-        """Adam over every window of ``pieces``, lists of documents as ids without their end.
+    def train(self, classes: np.ndarray, rate: float) -> int:
+        """One pass of Adam over all windows of ``classes``, documents that each follow an end.
 
-        Each piece is passed over ``passes`` times. Returns the number of distinct windows.
+        Returns the number of windows.
         """
-        draw = np.random.default_rng(11)
+        stream = np.tile(classes, -(-2 * WINDOW // len(classes)))
+        begin = np.minimum(np.arange(0, max(1, len(classes) - 1), WINDOW), len(stream) - 1 - WINDOW)
+        order = np.random.default_rng(11).permutation(begin)
         first = {n: np.zeros_like(w) for n, w in self.weights.items()}
         second = {n: np.zeros_like(w) for n, w in self.weights.items()}
-        step = seen = 0
-        for documents in pieces:
-            joined = np.concatenate([self.of[np.append(self.end_id, d)] for d in documents] + [self.of[[self.end_id]]])
-            stream = np.tile(joined, -(-2 * WINDOW // len(joined)))
-            begin = np.minimum(np.arange(0, len(joined) - 1, WINDOW), len(stream) - 1 - WINDOW)
-            seen += len(begin)
-            for _ in range(passes):
-                order = draw.permutation(begin)
-                for a in range(0, len(order), WINDOWS_AT_ONCE):
-                    at = order[a : a + WINDOWS_AT_ONCE, None] + np.arange(WINDOW)
-                    z, state = self._forward(stream[at])
-                    step += 1
-                    for n, g in self._gradients(z, state, stream[at + 1]).items():
-                        first[n] = 0.9 * first[n] + 0.1 * g
-                        second[n] = 0.98 * second[n] + 0.02 * g * g
-                        change = first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.98**step)) + 1e-8)
-                        self.weights[n] -= (rate * change).astype(np.float32)
-        return seen
+        for step, a in enumerate(range(0, len(order), WINDOWS_AT_ONCE), 1):
+            at = order[a : a + WINDOWS_AT_ONCE, None] + np.arange(WINDOW)
+            size = np.float32(rate * (1 - 0.98**step) ** 0.5 / (1 - 0.9**step))
+            for n, g in self.gradients(stream[at], stream[at + 1]).items():
+                first[n] += np.float32(0.1) * (g - first[n])
+                second[n] += np.float32(0.02) * (g * g - second[n])
+                self.weights[n] -= size * first[n] / (np.sqrt(second[n]) + np.float32(1e-8))
+        return len(begin)
 
     def flat_weights(self) -> np.ndarray:
         """All weights in one row."""
@@ -126,29 +166,25 @@ class AttentionModel:
         parts = np.split(flat.astype(np.float32), ends[:-1])
         self.weights = {n: part.reshape(w.shape) for (n, w), part in zip(self.weights.items(), parts)}
 
-    def score(self, documents: list[np.ndarray], windows: int = 512) -> np.ndarray:
-        """Natural log probability of every id of the documents, an end after each.
+    def score(self, documents: list[np.ndarray]) -> np.ndarray:
+        """Natural log probability of every class of the documents, an end after each.
 
-        Windows overlap by ``CONTEXT`` ids, which only the earlier one scores.
+        Windows overlap by ``CONTEXT`` classes, which only the earlier one scores.
         """
-        rows = [np.append(d, self.end_id).astype(np.int64) for d in documents]
-        lengths = np.array([len(r) for r in rows])
+        lengths = np.array([len(d) + 1 for d in documents])
         counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // (WINDOW - CONTEXT)))
-        owner = np.repeat(np.arange(len(rows)), counts)
+        owner = np.repeat(np.arange(len(documents)), counts)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         begin = nth * (WINDOW - CONTEXT)
-        target = np.concatenate(rows)
-        source = np.append(self.end_id, target[:-1])  # each end also opens the next document
+        target = np.concatenate([part for d in documents for part in (d, [self.end])]).astype(np.uint16)
+        source = np.append(self.end, target[:-1])  # each end also opens the next document
         offset = np.cumsum(lengths) - lengths
-        scores = self.log_within[target]
-        target, source = self.of[target], self.of[source]
-        for a in range(0, len(owner), windows):
-            some = slice(a, a + windows)
+        scores = np.zeros(len(target), np.float32)
+        for a in range(0, len(owner), WINDOWS_AT_ONCE):
+            some = slice(a, a + WINDOWS_AT_ONCE)
             place = begin[some, None] + np.arange(WINDOW)
             inside = place < lengths[owner[some], None]
             inside[:, :CONTEXT] &= nth[some, None] == 0
             at = np.minimum(offset[owner[some], None] + place, len(target) - 1)
-            z, _ = self._forward(source[at])
-            found = np.take_along_axis(z, target[at][..., None], axis=2)[..., 0]
-            scores[at[inside]] += found[inside]
+            scores[at[inside]] = self.log_probabilities(source[at], target[at])[inside]
         return scores

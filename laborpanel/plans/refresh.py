@@ -167,6 +167,19 @@ def merge_revised(
     return new.select(*RAW_COLUMNS).unionByName(kept.select(*RAW_COLUMNS))
 
 
+def rewrite_periods(rows: DataFrame, periods: set[int | None], raw_zone: str, folder: str) -> None:
+    """Makes ``rows`` all that the raw zone holds of ``periods``; ``rows`` may read the zone.
+
+    They are written to ``folder`` first. A period that has none is left empty.
+    """
+    spark = rows.sparkSession
+    staged = spark.read.parquet(write_parquet(rows, f"{folder}/rewritten-{uuid.uuid4().hex[:8]}"))
+    write_period_parquet(staged, raw_zone, "period")
+    for period in periods - {row["period"] for row in staged.select("period").distinct().collect()}:
+        name = "__HIVE_DEFAULT_PARTITION__" if period is None else period
+        write_parquet(staged.limit(0).drop("period"), f"{raw_zone}/period={name}")
+
+
 def merge_into_zone(new: DataFrame, raw_zone: str, folder: str) -> DataFrame:
     """Merges ingested rows into the raw zone by area and year; returns the whole zone.
 
@@ -186,12 +199,7 @@ def merge_into_zone(new: DataFrame, raw_zone: str, folder: str) -> DataFrame:
     changing = F.coalesce(changing, F.lit(None in periods))
     loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
     merged = merge_revised(new, zone.where(changing), loaded_at, schema["loaded_at"].dataType)
-    staged = spark.read.parquet(write_parquet(merged, f"{folder}/merged-{uuid.uuid4().hex[:8]}"))
-    write_period_parquet(staged, raw_zone, "period")
-    for period in periods - {row["period"] for row in staged.select("period").distinct().collect()}:
-        # All its rows moved to other periods.
-        name = "__HIVE_DEFAULT_PARTITION__" if period is None else period
-        write_parquet(staged.limit(0).drop("period"), f"{raw_zone}/period={name}")
+    rewrite_periods(merged, periods, raw_zone, folder)
     return spark.read.schema(schema).parquet(raw_zone).select(*RAW_COLUMNS)
 
 

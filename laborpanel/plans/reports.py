@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborpanel.operators import (
+    gaps,
     grid,
     history,
     loads,
+    outlook,
     quality,
     quantiles,
     rollups,
@@ -45,6 +47,21 @@ def _processed(spark: SparkSession, tables: str) -> DataFrame:
     return enrich_employment(_raw(spark, tables), _states(spark, tables))
 
 
+# --- county job markets and unbroken series
+
+
+def county_downturn_recovery_job(spark: SparkSession, tables: str) -> DataFrame:
+    return outlook.county_downturn_recovery(_raw(spark, tables))
+
+
+def forecast_county_rates_job(spark: SparkSession, tables: str) -> DataFrame:
+    return outlook.forecast_county_rates(_raw(spark, tables))
+
+
+def complete_area_series_job(spark: SparkSession, tables: str) -> DataFrame:
+    return gaps.complete_area_series(_raw(spark, tables))
+
+
 # --- rollups
 
 

@@ -29,8 +29,9 @@ from laborpanel.schemas import GRID_SCHEMA, INGEST_COLUMNS
 log = logging.getLogger(__name__)
 
 
-# Landed files in a micro-batch unless the caller sets another limit; a batch is kept while it is written.
-FILES_PER_TRIGGER = 500
+# Landed bytes in a micro-batch unless the caller limits its files; a batch is kept while it is written.
+# Workbooks are small, and every micro-batch takes some seconds however few it holds.
+BYTES_PER_TRIGGER = 128 << 20
 
 
 def _loads(raw_zone: str) -> str:
@@ -79,15 +80,20 @@ def start_sheet_ingest(
     quarantine: str,
     skipped: str,
     checkpoint: str,
-    max_files_per_trigger: int = FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Starts the continuous ingest of the grids in ``landing`` into ``raw_zone``.
 
     With ``available_now`` the query processes every file present and stops (a scheduled run);
-    otherwise it keeps running and picks up files as they land.
+    otherwise it keeps running and picks up files as they land. A micro-batch takes files up to
+    ``BYTES_PER_TRIGGER``, or ``max_files_per_trigger`` of them where that is given.
     """
-    reader = spark.readStream.schema(GRID_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(GRID_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     landed = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("landed")
     grids = reader.parquet(landing).select("*", landed)
     writer = (

@@ -103,3 +103,14 @@ def test_stream_totals_with_late_winners_equal_batch(spark, scratch, odd):
     batch = state_year_totals(raw, states)
     cols = batch.columns
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_many_small_workbooks_share_a_micro_batch(spark, scratch):
+    """Made-up grids of one row each; more of them than there are rows in most workbooks."""
+    names = F.format_string("laucnty12_%d.xlsx", "id")
+    grid = spark.range(0, 510, 1, 4).select(names.alias("file"), F.lit(0).alias("row_no"), F.array(F.lit("x")).alias("cells"))
+    grid.write.partitionBy("file").parquet(f"{scratch}/landing")
+    paths = [f"{scratch}/{name}" for name in ("landing", "raw", "q", "s", "cp")]
+    sheet_stream.start_sheet_ingest(spark, *paths).awaitTermination()
+    loads = spark.read.parquet(f"{scratch}/raw_loads")
+    assert (loads.count(), loads.select("load_batch").distinct().count()) == (510, 1)

@@ -114,3 +114,14 @@ def test_many_small_workbooks_share_a_micro_batch(spark, scratch):
     sheet_stream.start_sheet_ingest(spark, *paths).awaitTermination()
     loads = spark.read.parquet(f"{scratch}/raw_loads")
     assert (loads.count(), loads.select("load_batch").distinct().count()) == (510, 1)
+
+
+def test_stream_totals_keep_their_state_on_disk(spark, scratch, small):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    read_table(spark, small, "raw_employment").write.parquet(f"{scratch}/arrivals")
+    query = totals_stream.start_state_totals(spark, f"{scratch}/arrivals", f"{scratch}/store", f"{scratch}/cp")
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert "rocksdbPutCount" in state["customMetrics"]
+    assert spark.conf.get(key) == before

@@ -158,6 +158,14 @@ def test_compaction_keeps_rows_and_sources(spark, scratch, small):
         files.compact_parquet(spark, f"{scratch}/one", f"{scratch}/one")
 
 
+def test_compaction_writes_the_chosen_number_of_files(spark, scratch):
+    spark.range(0, 1000, 1, 6).write.parquet(f"{scratch}/six")
+    for files_wanted in (1, 3, 40):
+        out = files.compact_parquet(spark, f"{scratch}/six", f"{scratch}/{files_wanted}", files_wanted)
+        assert len(spark.read.parquet(out).inputFiles()) == files_wanted
+        assert spark.read.parquet(out).agg(F.sum("id")).first()[0] == 499500
+
+
 def test_publish_replaces_only_its_zone(spark, scratch, small):
     states = read_table(spark, small, "state_codes")
     raw = read_table(spark, small, "raw_employment")

@@ -56,8 +56,12 @@ def duplicate_area_years(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_exact_rows(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw row (all columns, NULLs equal) with the number of copies."""
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct raw row (all columns, NULLs equal) with the number of copies.
+
+    Most rows have no copy, so counting them before the shuffle would only fill each task's memory
+    with all rows that it reads; they are dealt out first and counted in small parts.
+    """
+    return raw.repartition(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def year_period_mismatch(raw: DataFrame) -> DataFrame:

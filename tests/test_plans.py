@@ -4,6 +4,7 @@ shuffles, filters reaching the scan."""
 from __future__ import annotations
 
 from laborpanel.operators.current import current_rows
+from laborpanel.operators.quality import dedupe_exact_rows
 from laborpanel.operators.quantiles import rate_quartiles_by_state_year
 from laborpanel.plans.enrich import enrich_employment
 from laborpanel.plans.ingest import ingest_employment_sheets
@@ -81,3 +82,9 @@ def test_lookup_broadcast_is_size_checked(spark, small):
     big = spark.range(1000).withColumn("k", F.col("id"))
     unhinted = bounded_broadcast(big, 100)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in unhinted.lower()
+
+
+def test_copies_are_counted_after_rows_are_dealt_out(spark, small):
+    """Counting before the shuffle would hold every row that a task reads."""
+    plan = _plan(dedupe_exact_rows(read_table(spark, small, "raw_employment")))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange") < plan.index("FileScan")

@@ -32,7 +32,7 @@ from laborpanel.plans.ingest import (
 )
 from laborpanel.schemas import PROCESSED_COLUMNS, RAW_COLUMNS, RAW_CORE_COLUMNS, RAW_SCHEMA
 from laborpanel.sinks.catalog import switch_table_as_select
-from laborpanel.sinks.files import write_parquet, write_period_parquet
+from laborpanel.sinks.files import small_tasks, write_parquet, write_period_parquet
 from laborpanel.sources.tables import read_table
 from laborpanel.storage import new_run_folder
 
@@ -191,9 +191,11 @@ def merge_into_zone(new: DataFrame, raw_zone: str, folder: str) -> DataFrame:
     zone = spark.read.schema(schema).parquet(raw_zone).select(*RAW_COLUMNS)
     no_key = F.col("LAUS_code").isNull() | F.col("year").isNull()
     replaced = zone.join(new.select(*MERGE_KEY), MERGE_KEY, "left_semi").select("period")
-    again = zone.where(no_key).join(new.select(F.col("file").alias("source_file")), "source_file", "left_semi")
+    merged_files = new.select(F.col("file").alias("source_file")).distinct()
+    again = zone.where(no_key).join(merged_files, "source_file", "left_semi")
     touched = new.select("period").union(replaced).union(again.select("period")).distinct()
-    periods = {row["period"] for row in touched.collect()}  # one row per year
+    with small_tasks(spark):
+        periods = {row["period"] for row in touched.collect()}  # one row per year
 
     changing = F.col("period").isin(*[p for p in periods if p is not None])
     changing = F.coalesce(changing, F.lit(None in periods))

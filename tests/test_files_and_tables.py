@@ -200,3 +200,21 @@ def test_publish_chain_twice_gives_same_rows(spark, scratch, small):
     assert stored.filter("year IS NULL").count() == processed.filter("year IS NULL").count()
     parts = spark.sql("SHOW PARTITIONS pub_stored_t").count()
     assert parts == processed.select("year").distinct().count()
+
+
+def test_large_periods_are_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "TASK_BYTES", 20_000)
+    before = spark.conf.get(files.ADVISORY_SIZE)
+    # made-up rows whose text hardly compresses
+    df = spark.range(0, 4000, 1, 8).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(2005).alias("period"))
+    files.write_period_parquet(df, f"{scratch}/zone")
+    back = spark.read.parquet(f"{scratch}/zone")
+    assert len(back.inputFiles()) > 3 and back.distinct().count() == 4000
+    assert spark.conf.get(files.ADVISORY_SIZE) == before
+
+
+@pytest.mark.parametrize(
+    "setting, size", [("67108864b", 1 << 26), ("64MB", 1 << 26), ("8m", 1 << 23), ("16k", 1 << 14), ("1g", 1 << 30), ("500", 500)]
+)
+def test_sizes_in_settings_are_read(setting, size):
+    assert files.size_in_bytes(setting) == size

@@ -213,6 +213,15 @@ def test_large_periods_are_written_by_several_tasks(spark, scratch, monkeypatch)
     assert spark.conf.get(files.ADVISORY_SIZE) == before
 
 
+def test_partitions_are_written_without_sorting_rows(spark):
+    spark.sql("CREATE TABLE unsorted_t (id LONG, period INT) USING parquet PARTITIONED BY (period)")
+    before = spark.conf.get(files.OPEN_FILES)
+    with files.small_tasks(spark):
+        plan = spark.sql("EXPLAIN INSERT INTO unsorted_t SELECT id, CAST(id % 9 AS INT) FROM range(99)").first()[0]
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert spark.conf.get(files.OPEN_FILES) == before
+
+
 @pytest.mark.parametrize(
     "setting, size", [("67108864b", 1 << 26), ("64MB", 1 << 26), ("8m", 1 << 23), ("16k", 1 << 14), ("1g", 1 << 30), ("500", 500)]
 )
